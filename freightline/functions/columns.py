@@ -83,8 +83,19 @@ def rounded(c: Column, scale: int, precision: int = 38) -> Column:
 
 
 def double_ratio(numerator: Column, denominator: Column) -> Column:
-    """Quotient of two decimal sums as a double; NULL on a zero or NULL divisor."""
-    return F.try_divide(numerator, F.nullif(denominator, F.lit(0))).cast("double")
+    """Quotient as a double, computed in double precision; NULL on a zero or NULL divisor."""
+    return F.try_divide(numerator.cast("double"), F.nullif(denominator.cast("double"), F.lit(0.0)))
+
+
+def decimal_ratio(numerator: Column, denominator: Column) -> Column:
+    """Quotient of two decimal sums keeping fourteen decimals, for results rounded later.
+
+    Both sides are narrowed to NUM, whose division keeps fourteen places;
+    sums too large for NUM fall back to the wide type, which keeps six.
+    """
+    narrow = F.try_divide(numerator.try_cast(NUM), F.nullif(denominator.try_cast(NUM), F.lit(0)))
+    wide = F.try_divide(numerator, F.nullif(denominator, F.lit(0)))
+    return F.coalesce(narrow, wide)
 
 
 def product(a: Column, b: Column) -> Column:

@@ -107,7 +107,7 @@ def anomalies(movements_df: DataFrame, medians: DataFrame | None = None,
     hits = rule_hits(movements_df, medians)
     return hits.select(
         "rule_id", labels[F.col("rule_id")].alias("rule_label"),
-        *[c for c in ANOMALY_COLUMNS[2:-3]],
+        *ANOMALY_COLUMNS[2:-4],
         "baseline", "deviation",
         impact(F.col("cost_gbp"), F.col("deviation")).alias("impact_score"),
         (computed_at if computed_at is not None else F.current_timestamp()).alias("computed_at"),

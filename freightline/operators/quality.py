@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.functions.columns import SUM_NUM, num, with_payload
+from freightline.functions.columns import SUM_NUM, double_ratio, num, with_payload
 from freightline.operators.normalise import (
     EU_IDENTITY, eu_charge_lines, identity_id, shipment_identity)
 from freightline.sources.feeds import FEEDS
@@ -54,7 +54,7 @@ def reconciliation(control: DataFrame, computed: DataFrame, computed_at=None) ->
     return control.join(computed, "feed").select(
         "feed", "raw_rows", "movements", "source_cost_gbp", "computed_cost_gbp",
         F.round(gap, 2).cast("decimal(38,2)").alias("cost_delta"),
-        F.try_divide(gap, F.nullif(F.col("source_cost_gbp"), F.lit(0))).cast("double").alias("cost_delta_pct"),
+        double_ratio(gap, F.col("source_cost_gbp")).alias("cost_delta_pct"),
         "source_tonnes", "computed_tonnes",
         (computed_at if computed_at is not None else F.current_timestamp()).alias("computed_at"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.functions import measures as M
-from freightline.functions.columns import NUM, SUM_NUM, num, rounded, title, with_payload
+from freightline.functions.columns import (
+    NUM, SUM_NUM, decimal_ratio, double_ratio, num, rounded, title, with_payload)
 from freightline.operators.marts import in_scope
 
 
@@ -22,7 +23,7 @@ def _sum_num(c: Column) -> Column:
 
 def _ratio_of_sums(cost: Column, tonnes: Column) -> Column:
     """Weighted ratio of two decimal sums, keeping fourteen decimals before rounding."""
-    return F.try_divide(cost.try_cast(NUM), F.nullif(tonnes.try_cast(NUM), F.lit(0)))
+    return decimal_ratio(cost, tonnes)
 
 
 def _round_double(c: Column, scale: int) -> Column:
@@ -309,8 +310,8 @@ def feed_cost_ratio(movements_df: DataFrame, feed_a: str = "road_uk", feed_b: st
     m = in_scope(movements_df)
     sums = m.agg(*[F.sum(F.when(side(f), F.col(c))).alias(f"{c}_{i}")
                    for i, f in enumerate((feed_a, feed_b)) for c in ("cost_gbp", "tonnes")])
-    a = _ratio_of_sums(F.col("cost_gbp_0"), F.col("tonnes_0")).cast("double")
-    b = _ratio_of_sums(F.col("cost_gbp_1"), F.col("tonnes_1")).cast("double")
+    a = double_ratio(F.col("cost_gbp_0"), F.col("tonnes_0"))
+    b = double_ratio(F.col("cost_gbp_1"), F.col("tonnes_1"))
     return sums.select(F.lit(feed_a).alias("feed_a"), F.lit(feed_b).alias("feed_b"),
                        a.alias("cost_per_tonne_a"), b.alias("cost_per_tonne_b")).select(
         "*", F.try_divide(F.col("cost_per_tonne_a"), F.nullif(F.col("cost_per_tonne_b"), F.lit(0.0))).alias("ratio"))
@@ -335,8 +336,7 @@ def feed_summary(movements_df: DataFrame) -> DataFrame:
                          _sum_num(F.col("total_cost_gbp")).alias("total_cost_gbp"),
                          _sum_num(F.col("total_tonnes")).alias("total_tonnes"))
     both = per_feed.unionByName(total)
-    return both.select("*", _ratio_of_sums(F.col("total_cost_gbp"), F.col("total_tonnes")).cast("double")
-                       .alias("cost_per_tonne"))
+    return both.select("*", double_ratio(F.col("total_cost_gbp"), F.col("total_tonnes")).alias("cost_per_tonne"))
 
 
 def carrier_concentration(movements_df: DataFrame) -> DataFrame:
@@ -353,9 +353,8 @@ def carrier_concentration(movements_df: DataFrame) -> DataFrame:
     return spend.select(
         "feed", "carrier", "spend_gbp",
         F.rank().over(ordered).cast("bigint").alias("spend_rank"),
-        F.try_divide(F.col("spend_gbp"), F.nullif(feed_total, F.lit(0))).cast("double").alias("share"),
-        F.try_divide(F.sum("spend_gbp").over(running), F.nullif(feed_total, F.lit(0))).cast("double")
-        .alias("cumulative_share"))
+        double_ratio(F.col("spend_gbp"), feed_total).alias("share"),
+        double_ratio(F.sum("spend_gbp").over(running), feed_total).alias("cumulative_share"))
 
 
 CARDINALITY_DIMENSIONS = ["lane", "origin", "destination", "carrier", "customer", "equipment_type",
@@ -405,5 +404,5 @@ def utilisation_summary(movements_df: DataFrame) -> DataFrame:
     both = per_feed.unionByName(total)
     n = F.col("loads").cast("double")
     return both.select("feed", "loads",
-                       F.try_divide(F.col("s").try_cast(NUM), F.col("loads")).cast("double").alias("avg_utilisation_pct"),
+                       double_ratio(F.col("s"), F.col("loads")).alias("avg_utilisation_pct"),
                        (F.col("u60") / n).alias("share_under_60"), (F.col("u40") / n).alias("share_under_40"))

@@ -20,6 +20,8 @@ from freightline.plans.refresh import LAYOUT, full_refresh, refresh_report
 from freightline.plans.warehouse import Warehouse
 from freightline.session import prepare
 from freightline.sources import landing
+from freightline.streaming.ingest import StreamingRefresh, log_sources, raw_stream
+from freightline.streaming.landing import LandingRouter, notification_stream
 from freightline.sources.raw import RawStore, current_raw, feed_summary_of_raw, ingest_report
 from freightline.sources.tables import (
     read_capacity, read_feed_registry, read_landing, read_raw_log, read_raw_logs)
@@ -404,3 +406,30 @@ def dimension_cardinality_approx_job(spark, folder):
 
 def utilisation_summary_job(spark, folder):
     return reports.utilisation_summary(_pipeline(spark, folder).movements)
+
+
+# ------------------------------------------------------------ streaming
+
+def _streaming_refresh(spark, folder, refresh: bool) -> StreamingRefresh:
+    prepare(spark)
+    runner = StreamingRefresh(spark, Warehouse.in_checkpoint_folder(spark), read_feed_registry(spark, folder),
+                              read_capacity(spark, folder), refresh=refresh)
+    runner.run(raw_stream(spark, log_sources(folder)))
+    return runner
+
+
+def stream_ingest_job(spark, folder):
+    """Stream the raw logs into the raw store, refreshing marts per batch; return the store."""
+    return _streaming_refresh(spark, folder, refresh=True).store.read()
+
+
+def stream_refresh_job(spark, folder):
+    """Stream the raw logs, rebuilding every mart after each batch; report the last rebuild."""
+    return refresh_report(spark, _streaming_refresh(spark, folder, refresh=True).last_counts)
+
+
+def stream_landing_route_job(spark, folder):
+    prepare(spark)
+    router = LandingRouter(spark, f"{Warehouse.in_checkpoint_folder(spark).root}/landing")
+    router.run(notification_stream(spark, folder, "landing_objects.parquet"))
+    return router.routes()

@@ -101,12 +101,13 @@ class Warehouse:
         min/max statistics can skip row groups.
         """
         folder = f"{self.root}/versions/{version}/{table}"
-        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out = df
         if partition_by:
-            # Range partitioning on the partition and sort keys splits a hot
-            # month across tasks instead of sending it to one.
-            out = out.repartitionByRange(*(partition_by + (sort_by or [])))
+            # Rebalance by the partition columns: AQE splits a hot month over
+            # several tasks and merges small ones, without a sampling pass.
+            out = out.hint("rebalance", *partition_by)
+        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         if sort_by or partition_by:
             out = out.sortWithinPartitions(*((partition_by or []) + (sort_by or [])))
         writer = out.write.mode("overwrite")
