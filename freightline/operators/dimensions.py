@@ -1,8 +1,8 @@
 """Dimension tables: the feed registry and the capacity assumptions.
 
 Both are small, editable lookups. They are broadcast to the join only after
-their row count is checked; a dimension that has grown past the bound is
-joined by a shuffle instead.
+their size is checked against the optimizer's estimate; a dimension that has
+grown past the bound is joined by a shuffle instead.
 """
 
 from __future__ import annotations
@@ -10,20 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest dimension, in estimated bytes, that is broadcast to every task.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 CAPACITY_NOTE = "Editable capacity assumption; replace with the fleet specification"
 
 
-def small_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and the plan), without running it."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
-    The check reads at most ``limit + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
+
+def small_table(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``limit`` bytes.
+
+    The estimate comes from the plan's statistics, so the check costs no job;
+    a larger table is left to a shuffle join.
     """
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def seed_dimensions(registry: DataFrame, capacity: DataFrame) -> DataFrame:
