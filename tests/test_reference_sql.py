@@ -1,0 +1,66 @@
+"""Spark jobs against the reference SQL, run by DuckDB over the same tables."""
+
+import math
+import os
+from datetime import datetime, timezone
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from freightline.operators.reference_sql import REFERENCE_SQL
+from freightline.plans import jobs
+
+TABLES = ["rail_raw", "road_uk_raw", "road_eu_raw", "landing_objects", "feed_registry", "capacity_assumptions"]
+RUN_TIME_COLUMNS = {"computed_at", "ingested_at_run"}
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def norm(v):
+    if isinstance(v, Decimal):
+        return ("num", v.normalize() if v == v else v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("num", Decimal(f"{v:.9g}").normalize())
+    if isinstance(v, bool):
+        return ("bool", v)
+    if isinstance(v, int):
+        return ("num", Decimal(v).normalize())
+    if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return ("ts", v)
+    return ("v", v)
+
+
+def key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def compare(spark_cols, spark_rows, duck_cols, duck_rows):
+    cols = [c for c in spark_cols if c not in RUN_TIME_COLUMNS]
+    assert cols == [c for c in duck_cols if c not in RUN_TIME_COLUMNS]
+    si = [spark_cols.index(c) for c in cols]
+    di = [duck_cols.index(c) for c in cols]
+    a = sorted((tuple(norm(r[i]) for i in si) for r in spark_rows), key=key)
+    b = sorted((tuple(norm(r[i]) for i in di) for r in duck_rows), key=key)
+    assert len(a) == len(b)
+    mismatched = [(x, y) for x, y in zip(a, b) if x != y]
+    assert not mismatched, mismatched[:3]
+
+
+@pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if not n.startswith("stream_")))
+def test_job_matches_reference_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.01")
+    df = getattr(jobs, f"{name}_job")(spark, folder)
+    compare(df.columns, df.collect(), *duck(folder, REFERENCE_SQL[name]))
