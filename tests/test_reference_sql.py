@@ -61,6 +61,6 @@ def compare(spark_cols, spark_rows, duck_cols, duck_rows):
 
 @pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if not n.startswith("stream_")))
 def test_job_matches_reference_sql(spark, data_dir, name):
-    folder = os.path.join(data_dir, "sf0.01")
+    folder = os.path.join(data_dir, os.environ.get("REFERENCE_SCALE", "sf0.01"))
     df = getattr(jobs, f"{name}_job")(spark, folder)
     compare(df.columns, df.collect(), *duck(folder, REFERENCE_SQL[name]))
