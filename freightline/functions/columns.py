@@ -22,11 +22,15 @@ PRODUCT_OPERAND = DecimalType(20, 9)
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Text that starts with a calendar date, alone or followed by a time.
 LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?$"
+# White space: the Unicode White_Space characters (tabs, no-break spaces and
+# the other space separators included), as a regex class body.
+WHITE_SPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# The same characters as a plain string, for trimming.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 # Characters that end a word for title-casing: white space and ASCII
 # punctuation except the apostrophe, the equals sign and the backtick.
-WORD_BREAKS = r"""\s!"#$%&()*+,\-./:;<>?@\[\\\]^_{|}~"""
-# Outer white space, including tabs and no-break spaces.
-OUTER_SPACE = r"(?U)^\s+|\s+$"
+WORD_BREAKS = WHITE_SPACE + r"""!"#$%&()*+,\-./:;<>?@\[\\\]^_{|}~"""
 
 
 def col_of(c: Column | str) -> Column:
@@ -48,20 +52,36 @@ def date_of(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Remove outer white space of every kind."""
-    return F.regexp_replace(col_of(c), OUTER_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def title(c: Column | str, trim: bool = True) -> Column:
     """Lower-case, then upper-case the first letter of each word.
 
     Words break after white space and ASCII punctuation except ' = and `.
-    Spark's ``initcap`` breaks at spaces only, so the text is split after each
-    break character, each piece is capitalised and the pieces are re-joined.
+    Spark's ``initcap`` breaks at spaces only, so a marker and a space are
+    inserted after every break character, ``initcap`` capitalises after the
+    spaces, and the inserted pairs are removed again; all of it stays in
+    generated code. Text that already holds the marker character takes a
+    slower exact path that splits after each break and re-joins the pieces.
     """
     c = trim_space(c) if trim else col_of(c)
-    pieces = F.split(F.lower(c), f"(?U)(?<=[{WORD_BREAKS}])", -1)
+    # Text whose only word breaks are plain spaces is title-cased by initcap alone.
+    spaces_only = F.translate(c, _OTHER_BREAKS, " " * len(_OTHER_BREAKS)) == c
+    marked = F.regexp_replace(c, f"([{WORD_BREAKS}])", "$1" + _MARK + " ")
+    fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    pieces = F.split(F.lower(c), f"(?<=[{WORD_BREAKS}])", -1)
     capped = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
-    return F.when(c.isNotNull(), F.array_join(capped, ""))
+    exact = F.array_join(capped, "")
+    return F.when(spaces_only, F.initcap(c)).when(c.contains(_MARK), exact).otherwise(fast)
+
+
+# Marker inserted before the helper spaces of ``title``; a control character
+# that spreadsheet text does not hold.
+_MARK = "\u0001"
+# Word breaks other than the plain space, as a plain string.
+_OTHER_BREAKS = WHITE_SPACE_CHARS.replace(" ", "") + "".join(
+    ch for ch in map(chr, range(33, 127)) if not ch.isalnum() and ch not in "'=`")
 
 
 def key_upper(c: Column | str) -> Column:

@@ -18,7 +18,7 @@ CAPACITY_NOTE = "Editable capacity assumption; replace with the fleet specificat
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` (from file sizes and the plan), without running it."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = df._jdf.queryExecution().analyzed().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
 
 

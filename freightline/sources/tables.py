@@ -18,8 +18,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the input tables. Reading with a declared schema skips
+# the footer-sampling job Spark otherwise runs to infer one.
+TABLE_SCHEMAS = {
+    "landing_objects": ("object_name string, generation bigint, size_bytes bigint, uploaded_at timestamp, "
+                        "content_type string, md5_hex string"),
+    "feed_registry": "feed_id string, mode string, provider string, provider_note string",
+    "capacity_assumptions": "feed string, equipment_key string, capacity_tonnes decimal(24,9), basis string",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    schema = TABLE_SCHEMAS.get(name) or (RAW_SCHEMA if name.endswith("_raw") else None)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
