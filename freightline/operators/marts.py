@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from freightline.functions import measures as M
 
 
-def movements(shipments: DataFrame) -> DataFrame:
+def movements(shipments: DataFrame, null_as_missing: bool = False) -> DataFrame:
     """Every shipment row plus the data flags the marts and rules rely on.
 
-    ``has_tonnes`` and ``has_capacity`` are NULL when their value is NULL;
-    ``has_cost`` and ``utilisation_in_range`` are never NULL.
+    ``has_tonnes`` and ``has_capacity`` are NULL when their value is NULL, so
+    a NULL tonnage does not raise the no-tonnage rule or flag, and a NULL
+    capacity is not flagged; ``has_cost`` and ``utilisation_in_range`` are
+    never NULL. ``null_as_missing=True`` treats NULL tonnage and capacity as
+    missing instead, so those rows are flagged and R2 fires for NULL tonnage.
     """
+    tonnes = F.col("tonnes") > 0
+    capacity = F.col("capacity_tonnes") > 0
+    if null_as_missing:
+        tonnes, capacity = F.coalesce(tonnes, F.lit(False)), F.coalesce(capacity, F.lit(False))
     return shipments.withColumns({
-        "has_tonnes": F.col("tonnes") > 0,
+        "has_tonnes": tonnes,
         "has_cost": F.col("cost_gbp").isNotNull() & (F.col("cost_gbp") > 0),
-        "has_capacity": F.col("capacity_tonnes") > 0,
+        "has_capacity": capacity,
         "utilisation_in_range": F.col("utilisation_pct").isNotNull()
         & F.col("utilisation_pct").between(0, 100),
     })

@@ -28,6 +28,7 @@ class Pipeline:
     registry: DataFrame
     capacity: DataFrame
     run_time: Column = field(default_factory=F.current_timestamp)
+    null_as_missing: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Pipeline":
@@ -68,7 +69,7 @@ class Pipeline:
 
     @cached_property
     def movements(self) -> DataFrame:
-        return marts.movements(self.shipments)
+        return marts.movements(self.shipments, self.null_as_missing)
 
     @cached_property
     def lane_median(self) -> DataFrame:
@@ -100,6 +101,6 @@ class Pipeline:
 
     def with_movements(self, movements_df: DataFrame) -> "Pipeline":
         """Same pipeline, with the fact table replaced (e.g. by its published copy)."""
-        other = Pipeline(self.current_by_feed, self.registry, self.capacity, self.run_time)
+        other = Pipeline(self.current_by_feed, self.registry, self.capacity, self.run_time, self.null_as_missing)
         other.__dict__["movements"] = movements_df
         return other

@@ -43,7 +43,7 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse) -> dict[str, int]:
         return warehouse.read_folder(folders[name], df.columns, df.schema)
 
     shipments = write("shipments", pipeline.shipments)
-    movements = write("movements", marts.movements(shipments))
+    movements = write("movements", marts.movements(shipments, pipeline.null_as_missing))
     staged = pipeline.with_movements(movements)
     write("lane_monthly", marts.lane_monthly(movements))
     write("carrier_monthly", marts.carrier_monthly(movements))

@@ -174,3 +174,13 @@ def test_lane_median_and_spike(pipeline):
 def test_title_case(pipeline):
     m = [m for m in pipeline["movements"].values() if m.origin == "Tab\tPadded"]
     assert len(m) == 1 and m[0].destination == "Stoke-On-Trent"
+
+
+def test_null_as_missing_flags_null_tonnes(spark):
+    registry, capacity = dims(spark)
+    current = raw_df(spark, "rail", [rail(origin="N1", tonnes=None, cost="500"), rail(origin="N2", wagons=None)])
+    p = Pipeline.from_current(current, registry, capacity)
+    p.null_as_missing = True
+    flags = {r.first_row_idx: r.flag_reason for r in p.dq_flags.collect()}
+    assert flags == {1: "MISSING_TONNAGE", 2: "NO_CAPACITY_LOOKUP"}
+    assert [a.rule_id for a in p.anomalies.collect()] == ["R2_COST_NO_TONNAGE"]
