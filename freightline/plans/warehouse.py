@@ -141,6 +141,14 @@ class Warehouse:
         self.publish_all({table: (df, partition_by, sort_by)})
         return self.read(table, df.columns, df.schema)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every current table as a temporary view, for ``spark.sql``."""
+        names = []
+        for table, folder in sorted(self.catalog().items()):
+            self.spark.read.parquet(folder).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def read_folder(self, folder: str, columns: list[str], schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder).select(*columns)
 

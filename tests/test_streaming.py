@@ -79,3 +79,13 @@ def test_stream_landing_route_once_per_path(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in router.routes().collect())
     want = sorted(tuple(r) for r in landing_route(read_landing(spark, folder)).collect())
     assert got == want
+
+
+def test_refresh_publishes_all_tables_as_views(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    counts = full_refresh(Pipeline.from_folder(spark, folder), wh)
+    assert set(wh.register_views("t_")) == {f"t_{n}" for n in counts}
+    assert spark.sql("SELECT count(*) AS n FROM t_movements").first().n == counts["movements"]
+    again = full_refresh(Pipeline.from_folder(spark, folder), wh)
+    assert again == counts
