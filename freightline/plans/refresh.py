@@ -9,6 +9,8 @@ one new version folder and readers switch to them together at the end.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from freightline.operators import marts
@@ -45,15 +47,22 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse) -> dict[str, int]:
     shipments = write("shipments", pipeline.shipments)
     movements = write("movements", marts.movements(shipments, pipeline.null_as_missing))
     staged = pipeline.with_movements(movements)
-    write("lane_monthly", marts.lane_monthly(movements))
-    write("carrier_monthly", marts.carrier_monthly(movements))
-    write("kpi_monthly", marts.kpi_monthly(movements))
-    write("anomalies", staged.anomalies)
-    write("reconciliation", staged.reconciliation)
-    write("dq_flags", staged.dq_flags)
-    write("assumptions", staged.assumptions)
+    # The marts depend only on the written fact table (and the raw rows for
+    # control totals), so their jobs run concurrently and share the cluster.
+    marts_to_write = {
+        "lane_monthly": marts.lane_monthly(movements),
+        "carrier_monthly": marts.carrier_monthly(movements),
+        "kpi_monthly": marts.kpi_monthly(movements),
+        "anomalies": staged.anomalies,
+        "reconciliation": staged.reconciliation,
+        "dq_flags": staged.dq_flags,
+        "assumptions": staged.assumptions,
+    }
+    with ThreadPoolExecutor(max_workers=len(marts_to_write)) as pool:
+        for future in [pool.submit(write, name, df) for name, df in marts_to_write.items()]:
+            future.result()
     warehouse.switch(folders)
-    return counts
+    return {name: counts[name] for name in LAYOUT}
 
 
 def refresh_report(spark, counts: dict[str, int]) -> DataFrame:
