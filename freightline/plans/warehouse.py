@@ -1,9 +1,10 @@
 """Publishing tables: Parquet under a warehouse root, switched as one version.
 
 Parquet has no multi-table commit, so a refresh writes every table into a
-fresh version folder and only then rewrites the small ``CURRENT`` pointer.
-Readers resolve tables through the pointer, so they see either the old set
-or the new set, never a mix.
+fresh version folder and only then adds a small catalog file naming the new
+folders. Readers resolve tables through the newest catalog file, so they see
+either the old set or the new set, never a mix. Nothing is deleted: old
+versions and catalog files stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -35,16 +36,21 @@ class FileSystem:
         return fs.exists(p)
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small text file, replacing it by a rename so readers never see half of it."""
+        """Write a new small text file; it appears under its name only when complete."""
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         p_tmp, fs = self._fs(tmp)
-        out = fs.create(p_tmp, True)
+        out = fs.create(p_tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         p, _ = self._fs(path)
-        if fs.exists(p):
-            fs.delete(p, False)
-        fs.rename(p_tmp, p)
+        if not fs.rename(p_tmp, p):
+            raise OSError(f"could not publish {path}")
+
+    def list_names(self, folder: str) -> list[str]:
+        p, fs = self._fs(folder)
+        if not fs.exists(p):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(p)]
 
     def read_text(self, path: str) -> str:
         p, fs = self._fs(path)
@@ -74,14 +80,15 @@ class Warehouse:
         return cls(spark, f"{checkpoint_root(spark)}/freightline/{run}")
 
     @property
-    def pointer(self) -> str:
-        return f"{self.root}/CURRENT"
+    def catalog_folder(self) -> str:
+        return f"{self.root}/_catalog"
 
     def catalog(self) -> dict[str, str]:
-        """Table name to the folder of its current version."""
-        if not self.fs.exists(self.pointer):
+        """Table name to the folder of its current version, from the newest catalog file."""
+        names = sorted(n for n in self.fs.list_names(self.catalog_folder) if n.endswith(".json"))
+        if not names:
             return {}
-        return json.loads(self.fs.read_text(self.pointer) or "{}")
+        return json.loads(self.fs.read_text(f"{self.catalog_folder}/{names[-1]}") or "{}")
 
     def new_version(self) -> str:
         return f"v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -120,7 +127,7 @@ class Warehouse:
         """Point readers at new table folders in one step; the last step of a refresh."""
         catalog = self.catalog()
         catalog.update(folders)
-        self.fs.write_text(self.pointer, json.dumps(catalog, sort_keys=True))
+        self.fs.write_text(f"{self.catalog_folder}/{self.new_version()}.json", json.dumps(catalog, sort_keys=True))
 
     def publish_all(self, tables: dict[str, tuple]) -> dict[str, int]:
         """Write several tables into one new version, then switch readers to all of them.

@@ -66,6 +66,9 @@ class RawStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Feeds whose partitions this object wrote into a store it created itself.
+        self._created_here = not self.exists()
+        self._written_feeds: set[str] = set()
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -94,15 +97,25 @@ class RawStore:
         # The stored rows of touched files are about to be overwritten, so cut
         # the lineage first; the checkpoint lives in the shared folder.
         merged = merged.repartition("feed", "source_file").checkpoint(eager=True)
+        feeds = [r.feed for r in merged.select("feed").distinct().collect()]
         files = merged.select("source_file").distinct().count()
         if files:
+            self._written_feeds.update(feeds)
             (merged.sortWithinPartitions("feed", "source_file", "row_idx")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("feed", "source_file").parquet(self.root))
         return files
 
     def drop_feed(self, feed: str) -> None:
-        """Remove every raw row of one feed by dropping its partition."""
+        """Remove every raw row of one feed by dropping its partition.
+
+        Only a partition this object wrote, in a store it created in this
+        run, is removed; anything else is refused rather than deleted.
+        """
+        if not (self._created_here and feed in self._written_feeds):
+            if feed not in {r.feed for r in self.read().select("feed").distinct().collect()}:
+                return
+            raise PermissionError(f"feed partition {feed} of {self.root} was not written by this run")
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/feed={feed}")
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
