@@ -89,3 +89,27 @@ def test_refresh_publishes_all_tables_as_views(spark, data_dir, scratch):
     assert spark.sql("SELECT count(*) AS n FROM t_movements").first().n == counts["movements"]
     again = full_refresh(Pipeline.from_folder(spark, folder), wh)
     assert again == counts
+
+
+def test_workbooks_stream_into_the_raw_store(spark, scratch):
+    from xlsx_writer import write_xlsx
+
+    from freightline.streaming.ingest import WorkbookStream
+    from raw_rows import dims
+
+    landing = os.path.join(scratch, "bucket", "landing")
+    os.makedirs(os.path.join(landing, "road_uk"))
+
+    def drop(name, rows):
+        with open(os.path.join(landing, "road_uk", name), "wb") as fh:
+            fh.write(write_xlsx({"Data": [["Delivery Date start", "Purchase Cost", "Order Weight (T)"]] + rows}))
+
+    registry, capacity = dims(spark)
+    runner = StreamingRefresh(spark, Warehouse(spark, os.path.join(scratch, "wh")), registry, capacity)
+    drop("a.xlsx", [["2025-04-01 00:00:00", "100", "10"], ["2025-04-02 00:00:00", "200", "20"]])
+    WorkbookStream(runner, landing).run()
+    drop("b.xlsx", [["2025-05-01 00:00:00", "300", "30"]])
+    WorkbookStream(runner, landing).run()
+    got = sorted((r.source_file, r.row_idx) for r in runner.store.read().collect())
+    assert got == [("landing/road_uk/a.xlsx", 1), ("landing/road_uk/a.xlsx", 2), ("landing/road_uk/b.xlsx", 1)]
+    assert runner.last_counts["movements"] == 3
