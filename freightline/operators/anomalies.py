@@ -66,10 +66,20 @@ def _deviation(value: Column, base: Column) -> Column:
     return ratio(value - base, base)
 
 
-def rule_hits(movements_df: DataFrame, medians: DataFrame, spike_factor: float = SPIKE_FACTOR,
-              under_pct: int = UNDER_UTILISED_PCT, over_pct: int = OVER_CAPACITY_PCT) -> DataFrame:
-    """One row per (rule, movement) hit, with baseline and deviation."""
-    m = in_scope(movements_df).join(medians.select("lane", "median_cpt"), "lane", "left")
+def rule_hits(movements_df: DataFrame, medians: DataFrame | None, spike_factor: float = SPIKE_FACTOR,
+              under_pct: int = UNDER_UTILISED_PCT, over_pct: int = OVER_CAPACITY_PCT,
+              rules: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per (rule, movement) hit, with baseline and deviation.
+
+    ``rules`` limits the rules evaluated; without R1 no lane median is needed
+    and the fact table is not joined at all.
+    """
+    wanted = set(rules or RULES)
+    scoped = in_scope(movements_df)
+    if "R1_COST_PER_TONNE_SPIKE" in wanted:
+        m = scoped.join(medians.select("lane", "median_cpt"), "lane", "left")
+    else:
+        m = scoped.withColumn("median_cpt", F.lit(None).cast(NUM))
     med = F.col("median_cpt")
     util = F.col("utilisation_pct")
     null_num = F.lit(None).cast(NUM)
@@ -83,16 +93,17 @@ def rule_hits(movements_df: DataFrame, medians: DataFrame, spike_factor: float =
                       F.struct(F.lit(rule_id).alias("rule_id"), baseline.cast(NUM).alias("baseline"),
                                deviation.cast(NUM).alias("deviation")))
 
-    hits = F.array_compact(F.array(
-        hit("R1_COST_PER_TONNE_SPIKE", spike, med, _deviation(F.col("cost_per_tonne"), med)),
-        hit("R2_COST_NO_TONNAGE", F.col("has_cost") & ~F.col("has_tonnes"), null_num, null_num),
-        hit("R3_CREDIT_OR_CANCELLATION",
-            (F.col("cost_gbp") < 0) | (F.col("cancellation_gbp").isNotNull() & (F.col("cancellation_gbp") < 0)),
-            null_num, null_num),
-        hit("R4_UNDER_UTILISED", F.col("utilisation_in_range") & (util < under_pct) & F.col("has_cost"),
-            under, _deviation(util, under)),
-        hit("R5_UTILISATION_OVER_100", util > over_pct, over, _deviation(util, over)),
-    ))
+    candidates = [
+        ("R1_COST_PER_TONNE_SPIKE", spike, med, _deviation(F.col("cost_per_tonne"), med)),
+        ("R2_COST_NO_TONNAGE", F.col("has_cost") & ~F.col("has_tonnes"), null_num, null_num),
+        ("R3_CREDIT_OR_CANCELLATION",
+         (F.col("cost_gbp") < 0) | (F.col("cancellation_gbp").isNotNull() & (F.col("cancellation_gbp") < 0)),
+         null_num, null_num),
+        ("R4_UNDER_UTILISED", F.col("utilisation_in_range") & (util < under_pct) & F.col("has_cost"),
+         under, _deviation(util, under)),
+        ("R5_UTILISATION_OVER_100", util > over_pct, over, _deviation(util, over)),
+    ]
+    hits = F.array_compact(F.array(*[hit(*c) for c in candidates if c[0] in wanted]))
     return (m.withColumn("hit", F.explode(hits))
             .withColumns({"rule_id": F.col("hit.rule_id"), "baseline": F.col("hit.baseline"),
                           "deviation": F.col("hit.deviation")})
@@ -100,11 +111,12 @@ def rule_hits(movements_df: DataFrame, medians: DataFrame, spike_factor: float =
 
 
 def anomalies(movements_df: DataFrame, medians: DataFrame | None = None,
-              computed_at: Column | None = None) -> DataFrame:
+              computed_at: Column | None = None, rules: tuple[str, ...] | None = None) -> DataFrame:
     """Every rule hit on in-scope movements with its money impact score."""
-    medians = lane_median(movements_df) if medians is None else medians
+    if medians is None and (rules is None or "R1_COST_PER_TONNE_SPIKE" in rules):
+        medians = lane_median(movements_df)
     labels = F.create_map(*[x for kv in RULES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    hits = rule_hits(movements_df, medians)
+    hits = rule_hits(movements_df, medians, rules=rules)
     return hits.select(
         "rule_id", labels[F.col("rule_id")].alias("rule_label"),
         *ANOMALY_COLUMNS[2:-4],

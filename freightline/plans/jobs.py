@@ -122,7 +122,9 @@ def anomalies_job(spark, folder):
 
 
 def _rule(spark, folder, rule_id, columns):
-    return A.rule_view(_pipeline(spark, folder).anomalies, rule_id, columns)
+    p = _pipeline(spark, folder)
+    medians = p.lane_median if rule_id == "R1_COST_PER_TONNE_SPIKE" else None
+    return A.rule_view(A.anomalies(p.movements, medians, rules=(rule_id,)), rule_id, columns)
 
 
 _RULE_KEYS = ["rule_id", "feed", "source_file", "first_row_idx"]
@@ -139,7 +141,7 @@ def anomaly_no_tonnage_job(spark, folder):
 
 def anomaly_credit_job(spark, folder):
     p = _pipeline(spark, folder)
-    hits = A.rule_hits(p.movements, p.lane_median).where(F.col("rule_id") == "R3_CREDIT_OR_CANCELLATION")
+    hits = A.rule_hits(p.movements, None, rules=("R3_CREDIT_OR_CANCELLATION",))
     return hits.select(*_RULE_KEYS, "cost_gbp", "cancellation_gbp",
                        A.impact(F.col("cost_gbp"), F.col("deviation")).alias("impact_score"))
 
