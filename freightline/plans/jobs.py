@@ -192,10 +192,18 @@ def quarantine_report_job(spark, folder, threshold: float = 0.01):
     p = _pipeline(spark, folder)
     units = quality.quarantine_units(p.current, p.road_eu, p.shipments)
     wh = Warehouse.in_checkpoint_folder(spark)
-    wh.publish_all({"quarantined_units": (units.where(~F.col("reached")).drop("reached"), None, ["feed"])})
+    wh.publish_all({"quarantined_units": (units.where(~F.col("reached")).select(
+        "feed", "source_file", "first_row_idx"), None, ["feed"])})
     return quality.quarantine_report(p.current, units, threshold)
 
 
+def quarantined_units_job(spark, folder):
+    """The source units (rail rows, UK legs, EU shipments) that produced no movement."""
+    p = _pipeline(spark, folder)
+    units = quality.quarantine_units(p.current, p.road_eu, p.shipments)
+    return units.where(~F.col("reached")).select("feed", "source_file", "first_row_idx")
+
+
 # ------------------------------------------------------------ refresh
 
 def full_refresh_job(spark, folder):
