@@ -126,8 +126,11 @@ def product(a: Column, b: Column) -> Column:
 def with_payload(df, keys: list[str], payload: str = "payload_json", prefix: str = ""):
     """Add one string column per payload key, parsing each payload once.
 
-    A missing key gives NULL. ``json_tuple`` parses the text a single time for
+    A frame that already carries the columns is returned as it is. A missing
+    key gives NULL. ``json_tuple`` parses the text a single time for
     all keys, and Catalyst prunes the keys no later step reads.
     """
     names = [prefix + k for k in keys]
+    if all(n in df.columns for n in names):
+        return df
     return df.select("*", F.json_tuple(F.col(payload), *keys).alias(*names))

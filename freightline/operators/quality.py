@@ -16,14 +16,17 @@ def feed_list(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(f,) for f in FEEDS], "feed string")
 
 
+# Payload keys the control totals read, over all feeds.
+CONTROL_KEYS = sorted({s.cost_key for s in FEEDS.values()} | {s.tonnes_key for s in FEEDS.values() if s.tonnes_key})
+
+
 def control_totals(current: DataFrame) -> DataFrame:
     """Source totals per feed, read straight from the current raw payloads.
 
     One scan of the raw rows for all feeds; every configured feed gets a row,
     with zero rows and NULL sums when it has no current rows.
     """
-    keys = sorted({s.cost_key for s in FEEDS.values()} | {s.tonnes_key for s in FEEDS.values() if s.tonnes_key})
-    p = with_payload(current.select("feed", "payload_json"), keys, prefix="p_")
+    p = with_payload(current, CONTROL_KEYS, prefix="p_")
     cost = F.lit(None).cast(SUM_NUM)
     tonnes = F.lit(None).cast(SUM_NUM)
     for spec in FEEDS.values():
@@ -91,7 +94,7 @@ RAIL_CHARGE_KEYS = ["haulage_revenue", "fuel_surcharge", "access_charge", "total
 
 def rail_component_check(current_rail: DataFrame) -> DataFrame:
     """Per rail file: rows whose charges do not add up, compared exactly."""
-    p = with_payload(current_rail.select("source_file", "payload_json"), RAIL_CHARGE_KEYS, prefix="p_")
+    p = with_payload(current_rail, RAIL_CHARGE_KEYS, prefix="p_")
     v = {k: num(f"p_{k}") for k in RAIL_CHARGE_KEYS}
     unparsed = F.lit(False)
     for c in v.values():

@@ -35,6 +35,17 @@ def _top(df: DataFrame, k: int, *order: Column) -> DataFrame:
 
 
 # ---------------------------------------------------------------- raw reports
+#
+# These take current raw rows, or current rows already reduced to the payload
+# fields they read (``current_fields``), which keeps the payload text out of
+# the shuffle that removes copies.
+
+RAIL_COMMODITY_KEYS = ["commodity_group", "tonnage_tops"]
+RAIL_CANCELLATION_KEYS = ["route", "cancellation_revenue"]
+UK_CARRIER_KEYS = ["carrier_name", "purchase_cost"]
+UK_SCOPE_KEYS = ["small_coil_test"]
+EU_CHARGE_KEYS = ["charge_type", "revenue_amount_gbp"]
+EU_COUNTRY_KEYS = ["collection_country_code", "delivery_country_code", "revenue_amount_gbp"]
 
 def rail_commodity_split(current_rail: DataFrame) -> DataFrame:
     """Rail movements and tonnage per commodity, from the current raw rows.
@@ -42,7 +53,7 @@ def rail_commodity_split(current_rail: DataFrame) -> DataFrame:
     The commodity text is title-cased without trimming, so 'coil ' and 'Coil'
     stay apart.
     """
-    p = with_payload(current_rail.select("payload_json"), ["commodity_group", "tonnage_tops"], prefix="p_")
+    p = with_payload(current_rail, RAIL_COMMODITY_KEYS, prefix="p_")
     return (p.groupBy(title(F.col("p_commodity_group"), trim=False).alias("commodity"))
             .agg(F.count(F.lit(1)).alias("movements"),
                  rounded(F.sum(num("p_tonnage_tops")), 0).alias("total_tonnes"))
@@ -51,7 +62,7 @@ def rail_commodity_split(current_rail: DataFrame) -> DataFrame:
 
 def rail_cancellation_routes(current_rail: DataFrame, k: int = 15) -> DataFrame:
     """Rail routes with the largest absolute cancellation totals."""
-    p = with_payload(current_rail.select("payload_json"), ["route", "cancellation_revenue"], prefix="p_")
+    p = with_payload(current_rail, RAIL_CANCELLATION_KEYS, prefix="p_")
     c = num("p_cancellation_revenue")
     grouped = (p.where(c.isNotNull() & (c != 0)).groupBy(F.col("p_route").alias("route"))
                .agg(F.count(F.lit(1)).alias("movements"), F.sum(c).alias("total")))
@@ -61,7 +72,7 @@ def rail_cancellation_routes(current_rail: DataFrame, k: int = 15) -> DataFrame:
 
 def uk_top_carriers(current_uk: DataFrame, k: int = 10) -> DataFrame:
     """UK road carriers with the most legs, by raw carrier name."""
-    p = with_payload(current_uk.select("payload_json"), ["carrier_name", "purchase_cost"], prefix="p_")
+    p = with_payload(current_uk, UK_CARRIER_KEYS, prefix="p_")
     grouped = p.groupBy(F.col("p_carrier_name").alias("carrier")).agg(
         F.count(F.lit(1)).alias("legs"), rounded(F.sum(num("p_purchase_cost")), 0).alias("spend_gbp"))
     return _top(grouped, k, F.col("legs").desc(), F.col("carrier").asc_nulls_first())
@@ -72,7 +83,7 @@ def uk_scope_share(current_uk: DataFrame) -> DataFrame:
 
     The total is an uncorrelated scalar subquery, so no task gathers all groups.
     """
-    p = with_payload(current_uk.select("payload_json"), ["small_coil_test"], prefix="p_")
+    p = with_payload(current_uk, UK_SCOPE_KEYS, prefix="p_")
     total = current_uk.agg(F.count(F.lit(1)).cast("double"))
     grouped = p.groupBy(F.col("p_small_coil_test").alias("small_coil_test")).agg(F.count(F.lit(1)).alias("legs"))
     return (grouped.select("small_coil_test", "legs",
@@ -82,7 +93,7 @@ def uk_scope_share(current_uk: DataFrame) -> DataFrame:
 
 def eu_charge_breakdown(current_eu: DataFrame, k: int = 15) -> DataFrame:
     """EU road bill by raw charge type."""
-    p = with_payload(current_eu.select("payload_json"), ["charge_type", "revenue_amount_gbp"], prefix="p_")
+    p = with_payload(current_eu, EU_CHARGE_KEYS, prefix="p_")
     grouped = p.groupBy(F.col("p_charge_type").alias("charge_type")).agg(
         F.count(F.lit(1)).alias("charge_lines"), rounded(F.sum(num("p_revenue_amount_gbp")), 0).alias("total_gbp"))
     return _top(grouped, k, F.col("total_gbp").desc_nulls_last(), F.col("charge_type").asc_nulls_first())
@@ -90,8 +101,7 @@ def eu_charge_breakdown(current_eu: DataFrame, k: int = 15) -> DataFrame:
 
 def eu_country_lanes(current_eu: DataFrame, k: int = 15) -> DataFrame:
     """Busiest EU country pairs by charge amount."""
-    p = with_payload(current_eu.select("payload_json"),
-                     ["collection_country_code", "delivery_country_code", "revenue_amount_gbp"], prefix="p_")
+    p = with_payload(current_eu, EU_COUNTRY_KEYS, prefix="p_")
     grouped = p.groupBy(F.col("p_collection_country_code").alias("from_country"),
                         F.col("p_delivery_country_code").alias("to_country")).agg(
         F.count(F.lit(1)).alias("charge_lines"), rounded(F.sum(num("p_revenue_amount_gbp")), 0).alias("total_gbp"))

@@ -22,7 +22,7 @@ from freightline.session import prepare
 from freightline.sources import landing
 from freightline.streaming.ingest import StreamingRefresh, log_sources, raw_stream
 from freightline.streaming.landing import LandingRouter, notification_stream
-from freightline.sources.raw import RawStore, current_raw, feed_summary_of_raw, ingest_report
+from freightline.sources.raw import RawStore, current_fields, feed_summary_of_raw, ingest_report
 from freightline.sources.tables import (
     read_capacity, read_feed_registry, read_landing, read_raw_log, read_raw_logs)
 
@@ -40,9 +40,10 @@ def _pipeline(spark: SparkSession, folder: str) -> Pipeline:
     return Pipeline.from_folder(spark, folder)
 
 
-def _current_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def _current_feed(spark: SparkSession, folder: str, feed: str, keys: list[str]) -> DataFrame:
+    """Current rows of one feed's log, reduced to the payload fields ``keys``."""
     prepare(spark)
-    return current_raw(read_raw_log(spark, folder, feed))
+    return current_fields(read_raw_log(spark, folder, feed), keys)
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -179,7 +180,7 @@ def assumptions_job(spark, folder):
 
 
 def rail_component_check_job(spark, folder):
-    return quality.rail_component_check(_current_feed(spark, folder, "rail"))
+    return quality.rail_component_check(_current_feed(spark, folder, "rail", quality.RAIL_CHARGE_KEYS))
 
 
 def lineage_drillback_job(spark, folder):
@@ -190,17 +191,17 @@ def lineage_drillback_job(spark, folder):
 def quarantine_report_job(spark, folder, threshold: float = 0.01):
     """Per-file loss report; the dropped units are published for review."""
     p = _pipeline(spark, folder)
-    units = quality.quarantine_units(p.current, p.road_eu, p.shipments)
+    units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments)
     wh = Warehouse.in_checkpoint_folder(spark)
     wh.publish_all({"quarantined_units": (units.where(~F.col("reached")).select(
         "feed", "source_file", "first_row_idx"), None, ["feed"])})
-    return quality.quarantine_report(p.current, units, threshold)
+    return quality.quarantine_report(p.row_keys, units, threshold)
 
 
 def quarantined_units_job(spark, folder):
     """The source units (rail rows, UK legs, EU shipments) that produced no movement."""
     p = _pipeline(spark, folder)
-    units = quality.quarantine_units(p.current, p.road_eu, p.shipments)
+    units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments)
     return units.where(~F.col("reached")).select("feed", "source_file", "first_row_idx")
 
 
@@ -257,27 +258,27 @@ def duplicate_content_files_job(spark, folder):
 # ------------------------------------------------------------ reports over raw rows
 
 def rail_commodity_split_job(spark, folder):
-    return reports.rail_commodity_split(_current_feed(spark, folder, "rail"))
+    return reports.rail_commodity_split(_current_feed(spark, folder, "rail", reports.RAIL_COMMODITY_KEYS))
 
 
 def rail_cancellation_routes_job(spark, folder):
-    return reports.rail_cancellation_routes(_current_feed(spark, folder, "rail"))
+    return reports.rail_cancellation_routes(_current_feed(spark, folder, "rail", reports.RAIL_CANCELLATION_KEYS))
 
 
 def uk_top_carriers_job(spark, folder):
-    return reports.uk_top_carriers(_current_feed(spark, folder, "road_uk"))
+    return reports.uk_top_carriers(_current_feed(spark, folder, "road_uk", reports.UK_CARRIER_KEYS))
 
 
 def uk_scope_share_job(spark, folder):
-    return reports.uk_scope_share(_current_feed(spark, folder, "road_uk"))
+    return reports.uk_scope_share(_current_feed(spark, folder, "road_uk", reports.UK_SCOPE_KEYS))
 
 
 def eu_charge_breakdown_job(spark, folder):
-    return reports.eu_charge_breakdown(_current_feed(spark, folder, "road_eu"))
+    return reports.eu_charge_breakdown(_current_feed(spark, folder, "road_eu", reports.EU_CHARGE_KEYS))
 
 
 def eu_country_lanes_job(spark, folder):
-    return reports.eu_country_lanes(_current_feed(spark, folder, "road_eu"))
+    return reports.eu_country_lanes(_current_feed(spark, folder, "road_eu", reports.EU_COUNTRY_KEYS))
 
 
 # ------------------------------------------------------------ reports over dimensions

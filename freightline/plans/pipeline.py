@@ -18,7 +18,7 @@ from freightline.operators import anomalies as A
 from freightline.operators import marts, normalise, quality
 from freightline.operators.dimensions import assumptions
 from freightline.sources.feeds import FEEDS
-from freightline.sources.raw import current_raw
+from freightline.sources.raw import current_fields, current_raw
 from freightline.sources.tables import read_capacity, read_feed_registry, read_raw_log
 
 
@@ -29,12 +29,22 @@ class Pipeline:
     capacity: DataFrame
     run_time: Column = field(default_factory=F.current_timestamp)
     null_as_missing: bool = False
+    # Raw logs (every load of every file) when the pipeline starts from them;
+    # stages then take only the payload fields they read from each log.
+    logs_by_feed: dict[str, DataFrame] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Pipeline":
         """Pipeline over the raw logs and dimensions stored in ``folder``."""
-        current = {f: current_raw(read_raw_log(spark, folder, f)) for f in FEEDS}
-        return cls(current, read_feed_registry(spark, folder), read_capacity(spark, folder))
+        logs = {f: read_raw_log(spark, folder, f) for f in FEEDS}
+        current = {f: current_raw(log) for f, log in logs.items()}
+        return cls(current, read_feed_registry(spark, folder), read_capacity(spark, folder), logs_by_feed=logs)
+
+    def fields(self, feed: str, keys: list[str]) -> DataFrame:
+        """Current rows of one feed with the payload fields ``keys`` as ``p_`` columns."""
+        if self.logs_by_feed is not None:
+            return current_fields(self.logs_by_feed[feed], keys)
+        return self.current_by_feed[feed]
 
     @classmethod
     def from_current(cls, current: DataFrame, registry: DataFrame, capacity: DataFrame,
@@ -47,17 +57,23 @@ class Pipeline:
     def current(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.current_by_feed.values())
 
+    @cached_property
+    def row_keys(self) -> DataFrame:
+        """Envelope keys of every current raw row, without the payload."""
+        frames = [self.fields(f, []).select("feed", "source_file", "ingested_at", "row_idx") for f in FEEDS]
+        return reduce(DataFrame.unionByName, frames)
+
     @cached_property
     def rail(self) -> DataFrame:
-        return normalise.normalise_rail(self.current_by_feed["rail"])
+        return normalise.normalise_rail(self.fields("rail", normalise.RAIL_KEYS))
 
     @cached_property
     def road_uk(self) -> DataFrame:
-        return normalise.normalise_road_uk(self.current_by_feed["road_uk"])
+        return normalise.normalise_road_uk(self.fields("road_uk", normalise.UK_KEYS))
 
     @cached_property
     def eu_lines(self) -> DataFrame:
-        return normalise.eu_charge_lines(self.current_by_feed["road_eu"])
+        return normalise.eu_charge_lines(self.fields("road_eu", normalise.EU_KEYS))
 
     @cached_property
     def road_eu(self) -> DataFrame:
@@ -81,7 +97,8 @@ class Pipeline:
 
     @cached_property
     def control_totals(self) -> DataFrame:
-        return quality.control_totals(self.current)
+        frames = [self.fields(f, quality.CONTROL_KEYS) for f in FEEDS]
+        return quality.control_totals(reduce(DataFrame.unionByName, frames))
 
     @cached_property
     def computed_totals(self) -> DataFrame:
@@ -101,6 +118,7 @@ class Pipeline:
 
     def with_movements(self, movements_df: DataFrame) -> "Pipeline":
         """Same pipeline, with the fact table replaced (e.g. by its published copy)."""
-        other = Pipeline(self.current_by_feed, self.registry, self.capacity, self.run_time, self.null_as_missing)
+        other = Pipeline(self.current_by_feed, self.registry, self.capacity, self.run_time, self.null_as_missing,
+                         self.logs_by_feed)
         other.__dict__["movements"] = movements_df
         return other

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freightline.functions.columns import with_payload
 from freightline.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
 BATCH_KEYS = ["source_file", "ingested_at"]
@@ -37,6 +38,22 @@ def current_raw(raw: DataFrame) -> DataFrame:
     return once.join(latest_batches(raw), BATCH_KEYS, "left_semi").select(*RAW_COLUMNS)
 
 
+ENVELOPE_KEYS = ["feed", "source_file", "ingested_at", "row_idx"]
+
+
+def current_fields(raw: DataFrame, keys: list[str], prefix: str = "p_") -> DataFrame:
+    """Current raw rows reduced to their envelope keys and the payload fields ``keys``.
+
+    The fields are extracted before copies are removed, so the shuffle that
+    removes them carries only the envelope and the fields a query reads,
+    never the whole payload text. Copies are identical in every column, so
+    removing them after the extraction gives the same rows.
+    """
+    latest = raw.join(latest_batches(raw), BATCH_KEYS, "left_semi")
+    fields = with_payload(latest, keys, prefix=prefix) if keys else latest
+    return fields.select(*ENVELOPE_KEYS, *[prefix + k for k in keys]).distinct()
+
+
 def ingest_report(raw: DataFrame) -> DataFrame:
     """One row per load of a file: rows loaded and whether it is current.
 
