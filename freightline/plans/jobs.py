@@ -189,13 +189,21 @@ def lineage_drillback_job(spark, folder):
 
 
 def quarantine_report_job(spark, folder, threshold: float = 0.01):
-    """Per-file loss report; the dropped units are published for review."""
+    """Per-file loss report; the report and the dropped units are published for review.
+
+    Both tables come from one evaluation of the units, held in memory while
+    the two writes run.
+    """
     p = _pipeline(spark, folder)
-    units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments)
+    units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments).persist()
+    report = quality.quarantine_report(p.row_keys, units, threshold)
+    dropped = units.where(~F.col("reached")).select("feed", "source_file", "first_row_idx")
     wh = Warehouse.in_checkpoint_folder(spark)
-    wh.publish_all({"quarantined_units": (units.where(~F.col("reached")).select(
-        "feed", "source_file", "first_row_idx"), None, ["feed"])})
-    return quality.quarantine_report(p.row_keys, units, threshold)
+    try:
+        wh.publish_all({"quarantine_report": (report, None, ["feed"]), "quarantined_units": (dropped, None, ["feed"])})
+    finally:
+        units.unpersist()
+    return wh.read("quarantine_report", report.columns, report.schema)
 
 
 def quarantined_units_job(spark, folder):
