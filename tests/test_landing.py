@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from freightline.sources.landing import changed_files, duplicate_content_files, landing_route
 from freightline.sources.tables import RAW_SCHEMA
 
+# Listings below are made up for the test: invented object paths, versions and digests.
 SCHEMA = ("object_name string, generation bigint, size_bytes bigint, uploaded_at timestamp, "
           "content_type string, md5_hex string")
 T0 = datetime(2025, 6, 1, 8, 0, 0)

@@ -12,6 +12,7 @@ def brute(values):
 
 
 def test_lower_median_matches_brute_force(spark):
+    # Random values made up for the test, with one hot group holding most rows.
     rng = random.Random(11)
     data = []
     for g in range(30):

@@ -8,6 +8,8 @@ from freightline.sources.tables import RAW_SCHEMA
 
 T0 = datetime(2025, 6, 1, 8, 0, 0)
 
+# Batches below are made up for the test: invented paths and payloads.
+
 
 def batch(spark, path, at, n, tag):
     feed = path.split("/")[1]
