@@ -3,9 +3,11 @@
 A lane may hold a large share of all movements, so the exact lower median
 is found by selection rather than by sorting each lane: approximate
 quantiles (bounded memory per group) give a narrow value window around the
-median rank, exact counts below the window fix the offset, and only the
-distinct values inside the window are ranked. A group whose window misses
-the median rank is ranked in full instead, so the answer is always exact.
+median rank, a second pass of grid quantiles over the values inside that
+window narrows it again, exact counts below the window fix the offset, and
+only the distinct values inside the final window are ranked. A group whose
+window misses the median rank is ranked in full instead, so the answer is
+always exact.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Quantile grid of the second narrowing pass: the window shrinks by about this factor.
+DEFAULT_GRID = 1_000
 
 
 def _pick(ranked: DataFrame, keys: list[str]) -> DataFrame:
@@ -24,13 +28,42 @@ def _pick(ranked: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*keys, "n").agg(F.min(F.struct("zone", "cv")).alias("hit")))
 
 
+def _narrow(vals: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int, grid: int) -> DataFrame:
+    """Replace each group's window ``[lo, hi]`` by a narrower one around rank ``k``.
+
+    One aggregation counts the values below the window and takes ``grid + 1``
+    evenly spaced quantiles of the values inside it; the new bounds are the
+    grid points a few steps either side of the target rank's position in the
+    window. Grid points lie inside the old window, so the window only shrinks.
+    A group whose target rank is outside its window keeps the window it had.
+    """
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    inside = (v >= lo) & (v <= hi)
+    stats = vals.join(bounds, keys).groupBy(*keys).agg(
+        F.count_if(v < lo).alias("below"),
+        F.count_if(inside).alias("inside"),
+        F.percentile_approx(F.when(inside, v), [i / grid for i in range(grid + 1)], accuracy).alias("g"))
+    rank = F.col("k") - F.col("below")
+    pos = rank / F.col("inside") * grid
+    step = 2 + grid // accuracy
+    lo_idx = F.greatest(F.floor(pos).cast("int") - step, F.lit(0))
+    hi_idx = F.least(F.ceil(pos).cast("int") + step, F.lit(grid))
+    usable = (rank >= 1) & (rank <= F.col("inside"))
+    return bounds.join(stats, keys).select(
+        *keys, "n", "k",
+        F.when(usable, F.get(F.col("g"), lo_idx)).otherwise(lo).alias("lo"),
+        F.when(usable, F.get(F.col("g"), hi_idx)).otherwise(hi).alias("hi"))
+
+
 def lower_median(df: DataFrame, keys: list[str], value: str,
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID) -> DataFrame:
     """Exact lower median of ``value`` per group of ``keys``.
 
     The lower median is the smallest v such that at least half of the group's
     values are at most v, i.e. the value at rank ceil(n / 2). Returns
-    ``keys, median, n``.
+    ``keys, median, n``. Only about ``4 n / (accuracy * grid)`` distinct values
+    of a group are ranked together, so a group holding a large share of all
+    rows never lands whole in one task.
     """
     vals = df.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
     margin = 2.0 / accuracy
@@ -39,6 +72,8 @@ def lower_median(df: DataFrame, keys: list[str], value: str,
         F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"))
     bounds = bounds.select(*keys, "n", F.ceil(F.col("n") / 2).cast("bigint").alias("k"),
                            F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    if grid:
+        bounds = _narrow(vals, bounds, keys, accuracy, grid)
     zone = F.when(F.col("v") < F.col("lo"), 0).when(F.col("v") <= F.col("hi"), 1).otherwise(2)
     windowed = (vals.join(bounds, keys)
                 .withColumn("zone", zone)

@@ -36,3 +36,20 @@ def test_approx_median_rank_window(spark):
     s = sorted(values)
     rank = s.index(r.median) + 1
     assert r.n == 5000 and abs(rank - 2500) <= max(1, 0.01 * 5000) + s.count(r.median)
+
+
+def test_lower_median_narrowing_many_distinct_values(spark):
+    # Random values made up for the test: a hot group of mostly distinct
+    # values, so the second narrowing pass has a wide window to shrink.
+    rng = random.Random(23)
+    data = [("hot", Decimal(rng.randint(0, 10**7)) / 1000) for _ in range(20000)]
+    data += [("tied", Decimal(5)) for _ in range(300)] + [("tied", Decimal(6)) for _ in range(301)]
+    data += [(f"s{g}", Decimal(rng.randint(-50, 50))) for g in range(40) for _ in range(rng.randint(1, 7))]
+    df = spark.createDataFrame(data, "lane string, v decimal(24,9)")
+    groups = {}
+    for k, v in data:
+        groups.setdefault(k, []).append(v)
+    want = {k: (brute(vs), len(vs)) for k, vs in groups.items()}
+    for accuracy, grid in ((100, 50), (50, 7), (10_000, 1_000), (100, 0)):
+        got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", accuracy, grid).collect()}
+        assert got == want, (accuracy, grid)
