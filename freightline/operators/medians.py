@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 # Quantile grid of the second narrowing pass: the window shrinks by about this factor.
 DEFAULT_GRID = 1_000
+# Groups with at least this many values get the second pass: their first window
+# spans about 4 n / accuracy ranks, 100,000 at the defaults. Smaller groups rank
+# their first window directly, which is cheaper than another pass.
+DEFAULT_NARROW_ABOVE = 250_000_000
 
 
 def _pick(ranked: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,14 +60,16 @@ def _narrow(vals: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int,
 
 
 def lower_median(df: DataFrame, keys: list[str], value: str,
-                 accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID) -> DataFrame:
+                 accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID,
+                 narrow_above: int = DEFAULT_NARROW_ABOVE) -> DataFrame:
     """Exact lower median of ``value`` per group of ``keys``.
 
     The lower median is the smallest v such that at least half of the group's
     values are at most v, i.e. the value at rank ceil(n / 2). Returns
-    ``keys, median, n``. Only about ``4 n / (accuracy * grid)`` distinct values
-    of a group are ranked together, so a group holding a large share of all
-    rows never lands whole in one task.
+    ``keys, median, n``. A group of at least ``narrow_above`` values ranks only
+    about ``4 n / (accuracy * grid)`` distinct values together, a smaller one
+    at most ``4 n / accuracy``, so a group holding a large share of all rows
+    never lands whole in one task.
     """
     vals = df.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
     margin = 2.0 / accuracy
@@ -73,7 +79,8 @@ def lower_median(df: DataFrame, keys: list[str], value: str,
     bounds = bounds.select(*keys, "n", F.ceil(F.col("n") / 2).cast("bigint").alias("k"),
                            F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
     if grid:
-        bounds = _narrow(vals, bounds, keys, accuracy, grid)
+        big = F.col("n") >= narrow_above
+        bounds = bounds.where(~big).unionByName(_narrow(vals, bounds.where(big), keys, accuracy, grid))
     zone = F.when(F.col("v") < F.col("lo"), 0).when(F.col("v") <= F.col("hi"), 1).otherwise(2)
     windowed = (vals.join(bounds, keys)
                 .withColumn("zone", zone)

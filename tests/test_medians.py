@@ -51,5 +51,18 @@ def test_lower_median_narrowing_many_distinct_values(spark):
         groups.setdefault(k, []).append(v)
     want = {k: (brute(vs), len(vs)) for k, vs in groups.items()}
     for accuracy, grid in ((100, 50), (50, 7), (10_000, 1_000), (100, 0)):
-        got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", accuracy, grid).collect()}
+        got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", accuracy, grid, 0).collect()}
         assert got == want, (accuracy, grid)
+
+
+def test_lower_median_narrows_only_big_groups(spark):
+    # Random values made up for the test; only "hot" reaches the narrowing size.
+    rng = random.Random(29)
+    data = [("hot", Decimal(rng.randint(0, 10**6))) for _ in range(5000)]
+    data += [(f"s{g}", Decimal(rng.randint(0, 9))) for g in range(20) for _ in range(rng.randint(1, 30))]
+    df = spark.createDataFrame(data, "lane string, v decimal(24,9)")
+    groups = {}
+    for k, v in data:
+        groups.setdefault(k, []).append(v)
+    got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", 100, 20, 1000).collect()}
+    assert got == {k: (brute(vs), len(vs)) for k, vs in groups.items()}
