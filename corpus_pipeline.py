@@ -17,7 +17,7 @@ from freightline.llm.storage import materialise
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are probably of low quality, as the labelled ones among them show."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    return quality.keep_good(docs, quality.fit(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return quality.keep_good(docs, quality.fit(docs, labels))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

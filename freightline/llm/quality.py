@@ -114,19 +114,21 @@ def _logistic(margin: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple
     return float(at[0]), float(at[1])
 
 
-def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     """Fit on whole texts of about ``sample_docs`` documents of each class, chosen by a hash of their id.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``quality``; rows with null quality
-    are left out. Without rows of both classes, every text gets the good rows' share.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``quality``; null labels are left out.
+    Without rows of both classes, every text gets the good rows' share.
     """
-    rows = labelled.where("quality is not null").select("doc_id", "text", (F.col("quality") == 1).alias("good"))
-    sizes = {row.good: row.n for row in rows.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    sizes = {row.good: row.n for row in labels.groupBy("good").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         share = float(np.clip(sizes.get(True, 0) / max(1, sum(sizes.values())), 0.01, 0.99)) if sizes else 0.5
         return Model(np.zeros(BUCKETS), 0.0, float(np.log(share / (1 - share))))
     share = F.when(F.col("good"), min(1.0, sample_docs / sizes[True])).otherwise(min(1.0, sample_docs / sizes[False]))
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000)) < 1_000_000 * share)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000)) < 1_000_000 * share)
+    # The drawn labels are about 2 * sample_docs rows of two values, however large the tables are.
+    drawn = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,6 +141,8 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     sample = drawn.mapInArrow(gather, "doc_id long, good boolean, buckets binary").toPandas().sort_values("doc_id")
     own = [np.frombuffer(b, np.int32) for b in sample["buckets"]]
     good = sample["good"].to_numpy(bool)
+    if good.all() or not good.any():
+        return Model(np.zeros(BUCKETS), 0.0, float(np.log(sizes[True] / sizes[False])))
     back = np.arange(len(own)) % 5 == 0
     if min(good[~back].sum(), (~good[~back]).sum(), good[back].sum(), (~good[back]).sum()) == 0:
         back[:] = False
@@ -185,6 +189,6 @@ def document_quality(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    model = fit(docs, labels.where(~held_out))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                      F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
