@@ -8,10 +8,12 @@ per shingle.
 
 Documents whose signatures agree in a band become candidates. Equal shingle
 sets are one node from the start. Every candidate link is confirmed on the full
-sets. Within a band's bucket, members are first compared with one leader, then
-with others; only members that are still in different components are compared
-with one another, so a large group of copies costs a few comparisons a member
-and no link between components is lost.
+sets. Comparing all members of a bucket with one another would take the square
+of a large group of copies. So they are compared with the bucket's best
+connected member, then with the next eight, and so on, leaving out those that
+are in one component already, until a round finds no new link. Buckets of up to
+nine members are thereby compared in full. In larger ones, a link can be missed
+only if both ends are unlike all leaders in every band that they share.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.llm.components import component_ids
@@ -29,6 +31,8 @@ from freightline.llm.words import NON_SPACE, hash_words, mix, shingles, text_buf
 
 #: 24 bands of 4 places: of pairs with similarity 0.8, three in a million share no band.
 BANDS, ROWS = 24, 4
+#: Members of a bucket that all others are compared with in one round, after the first.
+LEADERS = 8
 _SIGNATURES = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"
 
 
@@ -123,22 +127,11 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _with_leader(at: DataFrame, seed: int) -> DataFrame:
-    """Each member of a bucket with the bucket's first in a random order, unless they are grouped already."""
-    first = F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(seed)))
-    leaders = at.groupBy("band", "key").agg(first.alias("leader"))
-    return at.join(leaders, ["band", "key"]).where("group != leader.group") \
-        .select(F.col("node").alias("x"), F.col("leader.node").alias("y"))
-
-
-def _across_groups(at: DataFrame) -> DataFrame:
-    """Members outside a bucket's largest group with all members of other groups."""
-    sizes = at.groupBy("band", "key", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band", "key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
-    rest = at.join(largest, ["band", "key"]).where("group != largest")
-    return rest.select("band", "key", F.col("node").alias("x"), F.col("group").alias("gx")) \
-        .join(at.select("band", "key", F.col("node").alias("y"), F.col("group").alias("gy")), ["band", "key"]) \
-        .where("gx != gy").select("x", "y")
+def _leaders(members: DataFrame, after: int, upto: int) -> DataFrame:
+    """The members of each bucket that rank from ``after`` + 1 to ``upto`` by how many others they share buckets with."""
+    order = Window.partitionBy("band", "key").orderBy(F.desc("company"), "node")
+    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= upto).where(F.col("rank") > after) \
+        .select("band", "key", F.col("node").alias("leader"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -157,23 +150,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     classes = nodes.groupBy(*same).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     classes = materialise(classes, "classes")
     members = classes.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
-    members = materialise(members.join(shared, ["band", "key"]), "bucket-members")
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialise(members.join(shared, ["band", "key"]), "shared-buckets")
+    members = materialise(members.drop("n").join(members.groupBy("node").agg(F.sum("n").alias("company")), "node"), "bucket-members")
     texts = docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = materialise(texts, "candidate-texts")
 
     groups = classes.sparkSession.createDataFrame([], "node long, group long")
-    for leader in (1, 2, None):
-        at = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    after, upto = 0, 1
+    while True:
+        at = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).drop("company")
         mixed = at.groupBy("band", "key").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
         at = materialise(at.join(mixed.where("_low < _high"), ["band", "key"]).drop("_low", "_high"), "open-buckets")
-        if at.isEmpty():
-            break
-        pairs = _with_leader(at, leader) if leader else _across_groups(at)
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        found = confirm(materialise(pairs, "candidate-pairs"), texts, width, percent)
-        known = groups.select(F.col("group").alias("a"), F.col("node").alias("b"))
-        groups = component_ids(known.union(found)).withColumnRenamed("component", "group")
+        leaders = _leaders(members, after, upto).join(groups.toDF("leader", "lead"), "leader", "left")
+        pairs = at.join(leaders, ["band", "key"]).where(F.col("group") != F.coalesce("lead", "leader")) \
+            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        found = materialise(confirm(materialise(pairs, "candidate-pairs"), texts, width, percent), "links")
+        if found.isEmpty():
+            if after or at.isEmpty():
+                break
+        else:
+            known = groups.select(F.col("group").alias("a"), F.col("node").alias("b"))
+            groups = component_ids(known.union(found)).withColumnRenamed("component", "group")
+        after, upto = upto, upto + LEADERS
 
     rooted = classes.select(F.col("node"), *same).join(groups, "node", "left") \
         .select(*same, F.coalesce("group", "node").alias("component_id"))
