@@ -43,7 +43,7 @@ def distinct_shingles(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def super_min_hash(sets: list[np.ndarray], places: int) -> np.ndarray:
     """One signature a row for non-empty sets, all computed side by side."""
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     own = np.repeat(np.arange(len(sets)), sizes)
     state = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     signature = np.full((len(sets), places), np.inf)
@@ -85,7 +85,7 @@ def signatures(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS
                 part = batch.slice(at, 500)
                 words = hash_words(*text_buffer(part.column(1)), NON_SPACE)
                 sets = [distinct_shingles(words.of(k), width) for k in range(part.num_rows)]
-                sizes = np.array([len(s) for s in sets])
+                sizes = np.array([len(s) for s in sets], np.int64)
                 full = np.flatnonzero(sizes)
                 values = super_min_hash([sets[k] for k in full], bands * rows).view(np.uint64).reshape(-1, bands, rows)
                 keys = np.zeros((len(full), bands), np.uint64)
