@@ -19,9 +19,10 @@ SUM_NUM = DecimalType(38, 9)
 PRODUCT_OPERAND = DecimalType(20, 9)
 
 # A plain decimal: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Text that starts with a calendar date, alone or followed by a time.
-LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A calendar date, alone or followed by a time of day and perhaps a zone.
+LEADING_DATE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
+                r" ?(Z|UTC|[+-][0-9]{1,2}(:[0-9]{2})?)?)?\z")
 # White space: the Unicode White_Space characters (tabs, no-break spaces and
 # the other space separators included), as a regex class body.
 WHITE_SPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -94,7 +95,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
     NULL on a zero or NULL divisor.
     """
-    return F.round(F.try_divide(numerator, F.nullif(denominator, F.lit(0))), 9).cast(NUM)
+    return F.round(F.try_divide(numerator, F.nullif(denominator, F.lit(0))), 9).try_cast(NUM)
 
 
 def rounded(c: Column, scale: int, precision: int = 38) -> Column:
@@ -120,7 +121,8 @@ def decimal_ratio(numerator: Column, denominator: Column) -> Column:
 
 def product(a: Column, b: Column) -> Column:
     """Product of two NUM values rounded to nine decimals."""
-    return F.round(a.try_cast(PRODUCT_OPERAND) * b.try_cast(PRODUCT_OPERAND), 9).cast(NUM)
+    narrow = a.try_cast(PRODUCT_OPERAND) * b.try_cast(PRODUCT_OPERAND)
+    return F.round(F.coalesce(narrow, a * b), 9).try_cast(NUM)
 
 
 def with_payload(df, keys: list[str], payload: str = "payload_json", prefix: str = ""):

@@ -55,11 +55,12 @@ def impact(cost: Column, deviation: Column) -> Column:
     """|cost| × (1 + |deviation|), NULLs as 0, rounded half away from zero to 2 places.
 
     Operands are narrowed to decimal(20, 9) so the product keeps fifteen
-    decimals before the final rounding.
+    decimals before the final rounding; larger ones are multiplied with six.
     """
-    c = F.abs(F.coalesce(cost, F.lit(0))).try_cast(PRODUCT_OPERAND)
-    d = (F.lit(1) + F.abs(F.coalesce(deviation, F.lit(0)))).try_cast(PRODUCT_OPERAND)
-    return F.round(c * d, 2).cast("decimal(24,2)")
+    c = F.abs(F.coalesce(cost, F.lit(0)))
+    d = F.lit(1) + F.abs(F.coalesce(deviation, F.lit(0)))
+    narrow = c.try_cast(PRODUCT_OPERAND) * d.try_cast(PRODUCT_OPERAND)
+    return F.round(F.coalesce(narrow, c * d), 2).try_cast("decimal(24,2)")
 
 
 def _deviation(value: Column, base: Column) -> Column:

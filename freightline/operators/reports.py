@@ -372,16 +372,15 @@ CARDINALITY_DIMENSIONS = ["lane", "origin", "destination", "carrier", "customer"
 
 
 def _dimension_values(movements_df: DataFrame) -> DataFrame:
-    long = movements_df.unpivot("feed", CARDINALITY_DIMENSIONS, "dimension", "value")
-    return long.where(F.col("value").isNotNull())
+    return movements_df.unpivot("feed", CARDINALITY_DIMENSIONS, "dimension", "value")
 
 
 def dimension_cardinality(movements_df: DataFrame) -> DataFrame:
     """Exact distinct counts per feed and dimension, plus feed 'ALL'."""
     distinct = _dimension_values(movements_df).distinct()
-    per_feed = distinct.groupBy("feed", "dimension").agg(F.count(F.lit(1)).alias("distinct_values"))
+    per_feed = distinct.groupBy("feed", "dimension").agg(F.count("value").alias("distinct_values"))
     overall = (distinct.select("dimension", "value").distinct().groupBy("dimension")
-               .agg(F.count(F.lit(1)).alias("distinct_values"))
+               .agg(F.count("value").alias("distinct_values"))
                .select(F.lit("ALL").alias("feed"), "dimension", "distinct_values"))
     return per_feed.unionByName(overall)
 
@@ -395,9 +394,9 @@ def dimension_cardinality_approx(movements_df: DataFrame, lg_config_k: int = 14)
     """
     sketches = _dimension_values(movements_df).groupBy("feed", "dimension").agg(
         F.hll_sketch_agg("value", lg_config_k).alias("sketch"))
-    per_feed = sketches.select("feed", "dimension", F.hll_sketch_estimate("sketch").alias("distinct_values"))
+    per_feed = sketches.select("feed", "dimension", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("distinct_values"))
     overall = sketches.groupBy("dimension").agg(F.hll_union_agg("sketch").alias("sketch")).select(
-        F.lit("ALL").alias("feed"), "dimension", F.hll_sketch_estimate("sketch").alias("distinct_values"))
+        F.lit("ALL").alias("feed"), "dimension", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("distinct_values"))
     return per_feed.unionByName(overall)
 
 

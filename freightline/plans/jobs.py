@@ -20,7 +20,7 @@ from freightline.plans.refresh import LAYOUT, full_refresh, refresh_report
 from freightline.plans.warehouse import Warehouse
 from freightline.session import prepare
 from freightline.sources import landing
-from freightline.streaming.ingest import StreamingRefresh, log_sources, raw_stream
+from freightline.streaming.ingest import StreamingRefresh, log_sources, table_source, raw_stream
 from freightline.streaming.landing import LandingRouter, notification_stream
 from freightline.sources.raw import RawStore, current_fields, feed_summary_of_raw, ingest_report
 from freightline.sources.tables import (
@@ -433,7 +433,7 @@ def _streaming_refresh(spark, folder, refresh: bool) -> StreamingRefresh:
     prepare(spark)
     runner = StreamingRefresh(spark, Warehouse.in_checkpoint_folder(spark), read_feed_registry(spark, folder),
                               read_capacity(spark, folder), refresh=refresh)
-    runner.run(raw_stream(spark, log_sources(folder)))
+    runner.run(raw_stream(spark, log_sources(spark, folder)))
     return runner
 
 
@@ -450,5 +450,5 @@ def stream_refresh_job(spark, folder):
 def stream_landing_route_job(spark, folder):
     prepare(spark)
     router = LandingRouter(spark, f"{Warehouse.in_checkpoint_folder(spark).root}/landing")
-    router.run(notification_stream(spark, folder, "landing_objects.parquet"))
+    router.run(notification_stream(spark, *table_source(spark, folder, "landing_objects")))
     return router.routes()

@@ -35,6 +35,10 @@ class FileSystem:
         p, fs = self._fs(path)
         return fs.exists(p)
 
+    def is_folder(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new small text file; it appears under its name only when complete."""
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"

@@ -17,22 +17,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightline.plans.pipeline import Pipeline
 from freightline.plans.refresh import full_refresh
-from freightline.plans.warehouse import Warehouse
+from freightline.plans.warehouse import FileSystem, Warehouse
 from freightline.sources.feeds import FEEDS
 from freightline.sources.raw import RawStore
-from freightline.sources.landing import route_columns
 from freightline.sources.tables import RAW_SCHEMA, conform_raw
-from freightline.sources.workbook import ingest_workbooks
 
 
-def raw_stream(spark: SparkSession, sources: list[tuple[str, str]], files_per_trigger: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, sources: list[tuple[str, str]], files_per_trigger: int = 1000) -> DataFrame:
     """Raw log files as one stream of appended envelope rows.
 
     ``sources`` holds ``(folder, file pattern)`` pairs; each new matching
@@ -76,42 +71,12 @@ class StreamingRefresh:
         query.awaitTermination()
 
 
-@dataclass
-class WorkbookStream:
-    """Workbooks landing under a folder, decoded and loaded as they arrive.
-
-    Each micro-batch routes the new files, decodes the accepted workbooks on
-    the executors and replaces their files' rows in the raw store; with a
-    refresh, every mart is rebuilt afterwards. The file stream skips a path it
-    has seen before even when the object is overwritten, so re-uploads of the
-    same path are found by ``changed_files`` and loaded as a batch step.
-    """
-
-    refresh: StreamingRefresh
-    landing_root: str
-
-    def files(self) -> DataFrame:
-        spark = self.refresh.spark
-        root = self.landing_root.rstrip("/")
-        parent = root.rsplit("/", 1)[0]
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        stream = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-                  .option("maxFilesPerTrigger", 1000).load(root))
-        rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(parent.split(":", 1)[-1]) + "/", "")
-        return stream.select(rel.alias("source_file"), "content").select(
-            "*", *route_columns(F.col("source_file")))
-
-    def on_batch(self, files: DataFrame, batch_id: int) -> None:
-        raw, _ = ingest_workbooks(files)
-        self.refresh.on_batch(raw, batch_id)
-
-    def run(self) -> None:
-        query = (self.files().writeStream.foreachBatch(self.on_batch)
-                 .option("checkpointLocation", f"{self.refresh.warehouse.root}/_checkpoints/workbooks")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+def table_source(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Where to stream a table from: its own folder of part files, or its single file among others."""
+    path = f"{folder}/{table}.parquet"
+    return (path, "*.parquet") if FileSystem(spark).is_folder(path) else (folder, f"{table}.parquet")
 
 
-def log_sources(folder: str) -> list[tuple[str, str]]:
+def log_sources(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     """The raw log of every feed in ``folder``, as stream sources."""
-    return [(folder, f"{spec.log_table}.parquet") for spec in FEEDS.values()]
+    return [table_source(spark, folder, spec.log_table) for spec in FEEDS.values()]

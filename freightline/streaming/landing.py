@@ -54,7 +54,7 @@ class LandingRouter:
 
 
 def notification_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int = 1000) -> DataFrame:
     """Landing notifications: the Parquet files in ``folder`` matching ``pattern``, as a stream."""
     return (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .option("pathGlobFilter", pattern).parquet(folder))

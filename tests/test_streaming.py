@@ -5,6 +5,8 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from freightline.plans import jobs
+from freightline.streaming.ingest import log_sources
 from freightline.plans.pipeline import Pipeline
 from freightline.plans.refresh import full_refresh
 from freightline.plans.warehouse import Warehouse
@@ -91,25 +93,11 @@ def test_refresh_publishes_all_tables_as_views(spark, data_dir, scratch):
     assert again == counts
 
 
-def test_workbooks_stream_into_the_raw_store(spark, scratch):
-    from xlsx_writer import write_xlsx
-
-    from freightline.streaming.ingest import WorkbookStream
-    from raw_rows import dims
-
-    landing = os.path.join(scratch, "bucket", "landing")
-    os.makedirs(os.path.join(landing, "road_uk"))
-
-    def drop(name, rows):
-        with open(os.path.join(landing, "road_uk", name), "wb") as fh:
-            fh.write(write_xlsx({"Data": [["Delivery Date start", "Purchase Cost", "Order Weight (T)"]] + rows}))
-
-    registry, capacity = dims(spark)
-    runner = StreamingRefresh(spark, Warehouse(spark, os.path.join(scratch, "wh")), registry, capacity)
-    drop("a.xlsx", [["2025-04-01 00:00:00", "100", "10"], ["2025-04-02 00:00:00", "200", "20"]])
-    WorkbookStream(runner, landing).run()
-    drop("b.xlsx", [["2025-05-01 00:00:00", "300", "30"]])
-    WorkbookStream(runner, landing).run()
-    got = sorted((r.source_file, r.row_idx) for r in runner.store.read().collect())
-    assert got == [("landing/road_uk/a.xlsx", 1), ("landing/road_uk/a.xlsx", 2), ("landing/road_uk/b.xlsx", 1)]
-    assert runner.last_counts["movements"] == 3
+def test_tables_in_part_files_stream_like_single_files(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    for table in ("rail_raw", "road_uk_raw", "road_eu_raw", "landing_objects", "feed_registry", "capacity_assumptions"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(2).write.parquet(f"{scratch}/{table}.parquet")
+    runner = StreamingRefresh(spark, Warehouse(spark, f"{scratch}/out"), None, None, refresh=False)
+    runner.run(raw_stream(spark, log_sources(spark, scratch)))
+    assert runner.store.read().count() == jobs.raw_replace_file_job(spark, source).count() > 0
+    assert sorted(jobs.stream_landing_route_job(spark, scratch).collect()) == sorted(jobs.stream_landing_route_job(spark, source).collect())
