@@ -9,11 +9,11 @@ per shingle.
 Documents whose signatures agree in a band become candidates. Equal shingle
 sets are one node from the start. Every candidate link is confirmed on the full
 sets. Comparing all members of a bucket with one another would take the square
-of a large group of copies. So they are compared with the bucket's best
-connected member, then with the next eight, and so on, leaving out those that
-are in one component already, until a round finds no new link. Buckets of up to
-nine members are thereby compared in full. In larger ones, a link can be missed
-only if both ends are unlike all leaders in every band that they share.
+of a large group of copies. So all are compared with the bucket's best connected
+member, then with the next nine, then with ever more. Members leave a bucket
+once they have been compared with all others in it, or when too few of their
+shingles occur in any other open bucket's members for a link. A bucket is done
+when what is left of it is one component. So no link between components is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.llm.components import component_ids
@@ -31,8 +31,8 @@ from freightline.llm.words import NON_SPACE, hash_words, mix, shingles, text_buf
 
 #: 24 bands of 4 places: of pairs with similarity 0.8, three in a million share no band.
 BANDS, ROWS = 24, 4
-#: Members of a bucket that all others are compared with in one round, after the first.
-LEADERS = 8
+#: How many times as many members of a bucket all others are compared with in each further round.
+MORE_LEADERS = 9
 _SIGNATURES = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"
 
 
@@ -105,33 +105,71 @@ def signatures(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS
     return docs.select("doc_id", "text").mapInArrow(sign, _SIGNATURES)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, left = None, None
+def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``shingles``, the sorted set, for every (doc_id, text)."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rights = hash_words(*text_buffer(part.column(3)), NON_SPACE)
-                ids, keep = part.column(0).to_pylist(), []
-                for k, a in enumerate(ids):
-                    if a != last:
-                        last = a
-                        left = distinct_shingles(hash_words(*text_buffer(part.column(2).slice(k, 1)), NON_SPACE).hashes, width)
-                    right = distinct_shingles(rights.of(k), width)
-                    both = len(left) + len(right) - len(np.union1d(left, right))
-                    keep.append(100 * both >= percent * (len(left) + len(right) - both))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(keep))
-
-    return pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a") \
-        .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-
-
-def _leaders(members: DataFrame, after: int, upto: int) -> DataFrame:
-    """The members of each bucket that rank from ``after`` + 1 to ``upto`` by how many others they share buckets with."""
+                words = hash_words(*text_buffer(part.column(1)), NON_SPACE)
+                sets = [distinct_shingles(words.of(k), width).view(np.int64) for k in range(part.num_rows)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            sides = [(column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()) for column in batch.columns[2:]]
+            for k in range(batch.num_rows):
+                left, right = (values[bounds[k]:bounds[k + 1]] for values, bounds in sides)
+                both = np.count_nonzero(left[np.minimum(np.searchsorted(left, right), len(left) - 1)] == right)
+                keep.append(100 * both >= percent * (len(left) + len(right) - both))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a") \
+        .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+
+
+def _leaders(members: DataFrame, count: int) -> DataFrame:
+    """The ``count`` members of each bucket that share buckets with the most others."""
     order = Window.partitionBy("band", "key").orderBy(F.desc("company"), "node")
-    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= upto).where(F.col("rank") > after) \
-        .select("band", "key", F.col("node").alias("leader"))
+    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count) \
+        .select("band", "key", *[F.col(name).alias(f"lead_{name}") for name in ("node", "group", "size", "shared")])
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``node`` and ``own``, how many of its shingles no other set has; nodes without any are left out."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(1)
+            owners = np.repeat(batch.column(0).to_numpy(), np.diff(column.offsets.to_numpy()))
+            found, first, times = np.unique(column.flatten().to_numpy(), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(owners[first]), pa.array(times)], ["shingle", "node", "n"])
+
+    return sets.mapInArrow(count, "shingle long, node long, n long") \
+        .groupBy("shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n")).where("n = 1") \
+        .groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members that can still have a link in their bucket, with ``shared``, how many of their shingles others have.
+
+    Two sets have at most the smaller ``shared`` in common, which bounds their similarity.
+    """
+    own = _own_shingles(sets.join(members.select("node").distinct(), "node", "left_semi"))
+    members = members.drop("shared").join(own, "node", "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    members = materialise(members, "shared-shingles")
+    least = members.groupBy("band", "key").agg(F.min("size").alias("_least"))
+    return members.join(least, ["band", "key"]).where(_can_link("size", "_least", F.col("shared"), percent)).drop("_least")
+
+
+def _can_link(size: str, other: str, common: Column, percent: int) -> Column:
+    """Whether sets of two sizes with at most ``common`` shingles in common can be similar enough."""
+    return (F.col(size) + F.col(other)) * percent <= common * (100 + percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -149,30 +187,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     nodes = signed.where("doc_id is not null and n_shingles > 0")
     classes = nodes.groupBy(*same).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     classes = materialise(classes, "classes")
-    members = classes.select("node", F.posexplode("bands").alias("band", "key"))
+    members = classes.select("node", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = materialise(members.join(shared, ["band", "key"]), "shared-buckets")
     members = materialise(members.drop("n").join(members.groupBy("node").agg(F.sum("n").alias("company")), "node"), "bucket-members")
     texts = docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = materialise(texts, "candidate-texts")
+    sets = materialise(shingle_sets(texts, width), "candidate-sets")
 
     groups = classes.sparkSession.createDataFrame([], "node long, group long")
-    after, upto = 0, 1
+    compared = classes.sparkSession.createDataFrame([], "a long, b long")
+    members, count = members.withColumn("shared", F.col("size")), 1
     while True:
-        at = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).drop("company")
-        mixed = at.groupBy("band", "key").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
-        at = materialise(at.join(mixed.where("_low < _high"), ["band", "key"]).drop("_low", "_high"), "open-buckets")
-        leaders = _leaders(members, after, upto).join(groups.toDF("leader", "lead"), "leader", "left")
-        pairs = at.join(leaders, ["band", "key"]).where(F.col("group") != F.coalesce("lead", "leader")) \
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        found = materialise(confirm(materialise(pairs, "candidate-pairs"), texts, width, percent), "links")
-        if found.isEmpty():
-            if after or at.isEmpty():
-                break
-        else:
+        members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        mixed = members.groupBy("band", "key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
+        members = materialise(members.join(mixed.select("band", "key"), ["band", "key"]), "open-buckets")
+        if members.isEmpty():
+            break
+        leaders = materialise(_leaders(members, count), "leaders")
+        common = F.least("size", "lead_size", "shared", "lead_shared")
+        pairs = members.join(leaders, ["band", "key"]) \
+            .where((F.col("group") != F.col("lead_group")) & _can_link("size", "lead_size", common, percent)) \
+            .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct()
+        pairs = materialise(pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+        compared = compared.union(pairs)
+        found = materialise(confirm(pairs, sets, percent), "links")
+        if not found.isEmpty():
             known = groups.select(F.col("group").alias("a"), F.col("node").alias("b"))
             groups = component_ids(known.union(found)).withColumnRenamed("component", "group")
-        after, upto = upto, upto + LEADERS
+        done = leaders.select("band", "key", F.col("lead_node").alias("node"))
+        members = _linkable(members.drop("group").join(done, ["band", "key", "node"], "left_anti"), sets, percent)
+        count *= MORE_LEADERS
 
     rooted = classes.select(F.col("node"), *same).join(groups, "node", "left") \
         .select(*same, F.coalesce("group", "node").alias("component_id"))

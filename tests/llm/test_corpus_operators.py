@@ -105,6 +105,27 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_large_family_equal_brute_force(spark):
+    # Copies of one text with more and more replaced words: many share buckets, and only some are similar enough.
+    base, texts = prose(70, 120).split(), []
+    for k in range(150):
+        draw, words = random.Random(k), list(base)
+        for place in draw.sample(range(120), draw.randrange(1, 9)):
+            words[place] = f"new{k}x{place}"
+        texts.append(" ".join(words))
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    group = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(rows).orderBy("doc_id").collect()
+    assert 1 < len(set(group)) < 150
+    assert [r.component_id for r in found] == group
+
+
 def test_super_min_hash_estimates_similarity():
     draw = np.random.default_rng(3)
     pool = draw.integers(0, 2**63, 1500).astype(np.uint64)
