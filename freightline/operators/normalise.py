@@ -37,14 +37,6 @@ CANONICAL = [
     "include_flag", "wagons",
 ]
 
-SHIPMENT_COLUMNS = [
-    "feed", "mode", "provider", "movement_id", "source_file", "first_row_idx", "movement_date",
-    "financial_period", "origin", "destination", "lane", "origin_country", "dest_country",
-    "is_international", "trip_type", "commodity", "equipment_type", "carrier", "customer", "region",
-    "tonnes", "cost_gbp", "freight_gbp", "fuel_gbp", "cancellation_gbp", "distance_miles",
-    "cost_per_tonne", "capacity_tonnes", "utilisation_pct", "include_flag",
-]
-
 
 def identity_id(*parts: Column) -> Column:
     """Stable movement id: md5 of the JSON array of the identity parts.

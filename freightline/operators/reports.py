@@ -283,20 +283,23 @@ def assumption_usage(assumptions_df: DataFrame, movements_df: DataFrame, k: int
 
 def period_cost_by_feed(movements_df: DataFrame, period: str | None = None) -> DataFrame:
     """In-scope cost per feed for one period; by default the latest period in the data."""
-    scoped = in_scope(movements_df)
-    chosen = F.lit(period) if period else scoped.agg(F.max("financial_period")).scalar()
-    return (scoped.where(F.col("financial_period") == chosen).groupBy("financial_period", "feed").agg(
-        F.count(F.lit(1)).alias("loads"), M.total_cost(), M.total_tonnes()).orderBy("feed"))
+    by_period = in_scope(movements_df).groupBy("financial_period", "feed").agg(
+        F.count(F.lit(1)).alias("loads"), M.total_cost(), M.total_tonnes())
+    # One row per period and feed is left, so a single window over them stays small.
+    chosen = F.lit(period) if period else F.max("financial_period").over(Window.partitionBy())
+    return (by_period.withColumn("_chosen", chosen).where(F.col("financial_period") == F.col("_chosen"))
+            .drop("_chosen").orderBy("feed"))
 
 
-def utilisation_by_equipment(movements_df: DataFrame) -> DataFrame:
+def utilisation_by_equipment(movements_df: DataFrame, dimension: str = "equipment_type") -> DataFrame:
+    """Utilisation per feed and equipment type, or per another dimension such as ``lane`` or ``carrier``."""
     valid = F.col("utilisation_in_range")
-    grouped = in_scope(movements_df).groupBy("feed", "equipment_type").agg(
+    grouped = in_scope(movements_df).groupBy("feed", dimension).agg(
         F.count(F.lit(1)).alias("loads"),
         F.count(F.when(valid, 1)).alias("valid_loads"),
         F.avg(F.when(valid, F.col("utilisation_pct"))).cast("double").alias("avg_utilisation_pct"),
         F.count(F.when(valid & (F.col("utilisation_pct") < 60), 1)).alias("under"))
-    return grouped.select("feed", "equipment_type", "loads", "valid_loads", "avg_utilisation_pct",
+    return grouped.select("feed", dimension, "loads", "valid_loads", "avg_utilisation_pct",
                           F.try_divide(F.col("under").cast("double"),
                                        F.nullif(F.col("valid_loads"), F.lit(0)).cast("double")).alias("share_under_60"))
 

@@ -390,8 +390,8 @@ def period_cost_by_feed_job(spark, folder, period: str | None = None):
     return reports.period_cost_by_feed(_pipeline(spark, folder).movements, period)
 
 
-def utilisation_by_equipment_job(spark, folder):
-    return reports.utilisation_by_equipment(_pipeline(spark, folder).movements)
+def utilisation_by_equipment_job(spark, folder, dimension="equipment_type"):
+    return reports.utilisation_by_equipment(_pipeline(spark, folder).movements, dimension)
 
 
 def under_utilised_spend_job(spark, folder):

@@ -33,10 +33,3 @@ FEEDS: dict[str, FeedSpec] = {
 }
 
 ALLOWED_FEEDS: tuple[str, ...] = tuple(FEEDS)
-
-
-def raw_table_for(feed: str) -> str:
-    """Raw table name of a feed; an unknown feed is rejected."""
-    if feed not in FEEDS:
-        raise KeyError(f"Feed not in allowed list: {feed}")
-    return FEEDS[feed].raw_table

@@ -11,7 +11,6 @@ from freightline.sources.feeds import FEEDS
 
 RAW_COLUMNS = ["feed", "source_file", "ingested_at", "row_idx", "payload_json"]
 RAW_SCHEMA = "feed string, source_file string, ingested_at timestamp, row_idx bigint, payload_json string"
-LANDING_COLUMNS = ["object_name", "generation", "size_bytes", "uploaded_at", "content_type", "md5_hex"]
 
 
 def table_path(folder: str, name: str) -> str:
