@@ -1,100 +1,54 @@
 """Per-group medians that never gather a whole group into one task.
 
-A lane may hold a large share of all movements, so the exact lower median
-is found by selection rather than by sorting each lane: approximate
-quantiles (bounded memory per group) give a narrow value window around the
-median rank, a second pass of grid quantiles over the values inside that
-window narrows it again, exact counts below the window fix the offset, and
-only the distinct values inside the final window are ranked. A group whose
-window misses the median rank is ranked in full instead, so the answer is
-always exact.
+A lane may hold a large share of all movements, so the exact lower median is
+found by counting, not by sorting each lane. Loads are first counted by lane and
+value. The median rank is then located in steps: among the lane's whole numbers,
+among the thousandths of the one that holds it, and among the values of that
+thousandth. Every step groups by lane and step, which spreads a busy lane out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-# Quantile grid of the second narrowing pass: the window shrinks by about this factor.
-DEFAULT_GRID = 1_000
-# Groups with at least this many values get the second pass: their first window
-# spans about 4 n / accuracy ranks, 100,000 at the defaults. Smaller groups rank
-# their first window directly, which is cheaper than another pass.
-DEFAULT_NARROW_ABOVE = 250_000_000
+# Steps per whole number in which the median rank is located before exact values.
+STEPS = (1, 1_000)
 
 
-def _pick(ranked: DataFrame, keys: list[str]) -> DataFrame:
-    """First row of each group whose running count reaches the target rank."""
-    w = Window.partitionBy(*keys).orderBy("zone", "cv").rowsBetween(Window.unboundedPreceding, 0)
-    running = ranked.withColumn("cum", F.sum("c").over(w))
-    return (running.where(F.col("cum") >= F.col("k"))
-            .groupBy(*keys, "n").agg(F.min(F.struct("zone", "cv")).alias("hit")))
+def _locate(counts: DataFrame, keys: list[str], step: Column) -> DataFrame:
+    """The step of each group that holds rank ``k``, with ``k`` counted from that step's start.
 
-
-def _narrow(vals: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int, grid: int) -> DataFrame:
-    """Replace each group's window ``[lo, hi]`` by a narrower one around rank ``k``.
-
-    One aggregation counts the values below the window and takes ``grid + 1``
-    evenly spaced quantiles of the values inside it; the new bounds are the
-    grid points a few steps either side of the target rank's position in the
-    window. Grid points lie inside the old window, so the window only shrinks.
-    A group whose target rank is outside its window keeps the window it had.
+    Without a rank yet, it is that of the lower median, and ``n`` the group's size.
     """
-    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-    inside = (v >= lo) & (v <= hi)
-    stats = vals.join(bounds, keys).groupBy(*keys).agg(
-        F.count_if(v < lo).alias("below"),
-        F.count_if(inside).alias("inside"),
-        F.percentile_approx(F.when(inside, v), [i / grid for i in range(grid + 1)], accuracy).alias("g"))
-    rank = F.col("k") - F.col("below")
-    pos = rank / F.col("inside") * grid
-    step = 2 + grid // accuracy
-    lo_idx = F.greatest(F.floor(pos).cast("int") - step, F.lit(0))
-    hi_idx = F.least(F.ceil(pos).cast("int") + step, F.lit(grid))
-    usable = (rank >= 1) & (rank <= F.col("inside"))
-    return bounds.join(stats, keys).select(
-        *keys, "n", "k",
-        F.when(usable, F.get(F.col("g"), lo_idx)).otherwise(lo).alias("lo"),
-        F.when(usable, F.get(F.col("g"), hi_idx)).otherwise(hi).alias("hi"))
-
-
-def lower_median(df: DataFrame, keys: list[str], value: str,
-                 accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID,
-                 narrow_above: int = DEFAULT_NARROW_ABOVE) -> DataFrame:
+    known = [c for c in ("n", "k") if c in counts.columns]
+    steps = counts.groupBy(*keys, *known, step.alias("step")).agg(F.sum("c").alias("c"))
+    group = Window.partitionBy(*keys)
+    if not known:
+        steps = steps.withColumn("n", F.sum("c").over(group)).withColumn("k", F.ceil(F.col("n") / 2).cast("bigint"))
+    upto = steps.withColumn("upto", F.sum("c").over(group.orderBy("step")))
+    before = F.col("upto") - F.col("c")
+    return upto.where((before < F.col("k")) & (F.col("k") <= F.col("upto"))) \
+        .select(*keys, "n", (F.col("k") - before).alias("k"), "step")
+
+
+def lower_median(df: DataFrame, keys: list[str], value: str, steps: tuple[int, ...] = STEPS) -> DataFrame:
     """Exact lower median of ``value`` per group of ``keys``.
 
     The lower median is the smallest v such that at least half of the group's
     values are at most v, i.e. the value at rank ceil(n / 2). Returns
-    ``keys, median, n``. A group of at least ``narrow_above`` values ranks only
-    about ``4 n / (accuracy * grid)`` distinct values together, a smaller one
-    at most ``4 n / accuracy``, so a group holding a large share of all rows
-    never lands whole in one task.
+    ``keys, median, n``. NULL values do not count. What one task ranks of a group
+    are its distinct whole numbers, then the distinct values within one step.
     """
-    vals = df.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
-    margin = 2.0 / accuracy
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"))
-    bounds = bounds.select(*keys, "n", F.ceil(F.col("n") / 2).cast("bigint").alias("k"),
-                           F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    if grid:
-        big = F.col("n") >= narrow_above
-        bounds = bounds.where(~big).unionByName(_narrow(vals, bounds.where(big), keys, accuracy, grid))
-    zone = F.when(F.col("v") < F.col("lo"), 0).when(F.col("v") <= F.col("hi"), 1).otherwise(2)
-    windowed = (vals.join(bounds, keys)
-                .withColumn("zone", zone)
-                .groupBy(*keys, "n", "k", "zone", F.when(F.col("zone") == 1, F.col("v")).alias("cv"))
-                .agg(F.count(F.lit(1)).alias("c")))
-    hits = _pick(windowed, keys)
-    found = hits.where(F.col("hit.zone") == 1).select(*keys, F.col("hit.cv").alias("median"), "n")
-    # Groups whose window missed the median rank: rank all their distinct values.
-    missed = hits.where(F.col("hit.zone") != 1).select(*keys)
-    full = (vals.join(missed, keys, "left_semi").join(bounds.select(*keys, "n", "k"), keys)
-            .groupBy(*keys, "n", "k", F.col("v").alias("cv")).agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("zone", F.lit(1)))
-    recovered = _pick(full, keys).select(*keys, F.col("hit.cv").alias("median"), "n")
-    return found.unionByName(recovered)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    left = counts
+    for per_unit in steps:
+        step = F.floor(F.col("v") * per_unit)
+        found = _locate(left, keys, step)
+        # Joined by group and step, so the next grouping deals the rows out anew.
+        left = counts.withColumn("step", step).join(found, [*keys, "step"]).drop("step")
+    return _locate(left, keys, F.col("v")).select(*keys, F.col("step").alias("median"), "n")
 
 
 def approx_median(df: DataFrame, keys: list[str], value: str,

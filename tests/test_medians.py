@@ -21,7 +21,7 @@ def test_lower_median_matches_brute_force(spark):
     # one hot group holding most rows, with many repeated values
     data += [("hot", Decimal(rng.choice([1, 2, 2, 3, 7])) + Decimal(rng.randint(0, 3)) / 10) for _ in range(6000)]
     df = spark.createDataFrame(data, "lane string, v decimal(24,9)")
-    got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", accuracy=100).collect()}
+    got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v").collect()}
     groups = {}
     for k, v in data:
         groups.setdefault(k, []).append(v)
@@ -38,31 +38,37 @@ def test_approx_median_rank_window(spark):
     assert r.n == 5000 and abs(rank - 2500) <= max(1, 0.01 * 5000) + s.count(r.median)
 
 
-def test_lower_median_narrowing_many_distinct_values(spark):
-    # Random values made up for the test: a hot group of mostly distinct
-    # values, so the second narrowing pass has a wide window to shrink.
+def test_lower_median_many_distinct_values(spark):
+    # Random values made up for the test, negative and tied ones among them.
     rng = random.Random(23)
     data = [("hot", Decimal(rng.randint(0, 10**7)) / 1000) for _ in range(20000)]
+    data += [("fine", Decimal(rng.randint(-10**6, 10**6)) / 10**9) for _ in range(3000)]
     data += [("tied", Decimal(5)) for _ in range(300)] + [("tied", Decimal(6)) for _ in range(301)]
     data += [(f"s{g}", Decimal(rng.randint(-50, 50))) for g in range(40) for _ in range(rng.randint(1, 7))]
+    data += [("s0", None), ("none", None)]
     df = spark.createDataFrame(data, "lane string, v decimal(24,9)")
     groups = {}
     for k, v in data:
-        groups.setdefault(k, []).append(v)
+        if v is not None:
+            groups.setdefault(k, []).append(v)
     want = {k: (brute(vs), len(vs)) for k, vs in groups.items()}
-    for accuracy, grid in ((100, 50), (50, 7), (10_000, 1_000), (100, 0)):
-        got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", accuracy, grid, 0).collect()}
-        assert got == want, (accuracy, grid)
+    for steps in ((1, 1000), (1,), ()):
+        got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", steps).collect()}
+        assert got == want, steps
 
 
-def test_lower_median_narrows_only_big_groups(spark):
-    # Random values made up for the test; only "hot" reaches the narrowing size.
-    rng = random.Random(29)
-    data = [("hot", Decimal(rng.randint(0, 10**6))) for _ in range(5000)]
-    data += [(f"s{g}", Decimal(rng.randint(0, 9))) for g in range(20) for _ in range(rng.randint(1, 30))]
-    df = spark.createDataFrame(data, "lane string, v decimal(24,9)")
-    groups = {}
-    for k, v in data:
-        groups.setdefault(k, []).append(v)
-    got = {r.lane: (r.median, r.n) for r in lower_median(df, ["lane"], "v", 100, 20, 1000).collect()}
-    assert got == {k: (brute(vs), len(vs)) for k, vs in groups.items()}
+def test_hot_group_is_dealt_out_without_broadcasts(spark):
+    """Counted values are joined by lane and step, never by the lane alone, and dealt out anew afterwards."""
+    df = spark.range(1000).selectExpr("'hot' || id % 2 AS lane", "cast(id AS decimal(24,9)) AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lower_median(df, ["lane"], "v")._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [k for k, line in enumerate(plan) if "SortMergeJoin" in line]
+    assert len(joins) == 2
+    for k in joins:
+        assert "step#" in plan[k]
+        above = [line for line in plan[:k] if "Exchange" in line or "Window" in line]
+        assert "Exchange" in above[-1]
