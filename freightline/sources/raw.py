@@ -74,10 +74,10 @@ def ingest_report(raw: DataFrame) -> DataFrame:
 class RawStore:
     """One raw dataset for all feeds, partitioned by feed and source file.
 
-    Each file's rows live in their own partition, so replacing a file is a
-    dynamic partition overwrite of exactly the files a batch touches; every
-    other file is left untouched. Only the latest batch of a file is kept, so
-    the store holds the current rows and nothing older.
+    Loading adds files and never rewrites any. A file's latest load replaces its
+    earlier rows for every reader, because reads resolve the latest load; loads
+    that were delivered in parts or twice are put together there too. So a load
+    that is repeated after a failure changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -93,35 +93,33 @@ class RawStore:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 
-    def read(self) -> DataFrame:
-        """Current rows of the store, in envelope order."""
+    def log(self) -> DataFrame:
+        """Every stored row, superseded loads included."""
         if not self.exists():
             return self.spark.createDataFrame([], RAW_SCHEMA)
         return self.spark.read.schema(RAW_SCHEMA).parquet(self.root).select(*RAW_COLUMNS)
 
+    def read(self) -> DataFrame:
+        """Current rows of the store, in envelope order."""
+        return current_raw(self.log())
+
     def replace_files(self, incoming: DataFrame) -> int:
         """Load raw batches: each file's latest batch replaces its earlier rows.
 
         The result does not depend on the order batches arrive in, and loading
         a batch twice changes nothing. A file with no incoming rows is not
         touched, so an empty re-drop keeps the previous rows. Returns the number
-        of files touched.
+        of files that arrived. Payloads are shuffled once: rows are dealt out by
+        file, and copies removed and files written from there.
         """
-        arriving = current_raw(incoming)
-        touched = arriving.select("source_file").distinct()
-        stored = self.read().join(touched, "source_file", "left_semi")
-        merged = current_raw(stored.unionByName(arriving))
-        # The stored rows of touched files are about to be overwritten, so cut
-        # the lineage first; the checkpoint lives in the shared folder.
-        merged = merged.repartition("feed", "source_file").checkpoint(eager=True)
-        feeds = [r.feed for r in merged.select("feed").distinct().collect()]
-        files = merged.select("source_file").distinct().count()
-        if files:
-            self._written_feeds.update(feeds)
-            (merged.sortWithinPartitions("feed", "source_file", "row_idx")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("feed", "source_file").parquet(self.root))
-        return files
+        arrived = {r.feed: r.files for r in incoming.groupBy("feed").agg(F.count_distinct("source_file").alias("files")).collect()}
+        if arrived:
+            self._written_feeds.update(arrived)
+            (incoming.join(latest_batches(incoming), BATCH_KEYS, "left_semi").select(*RAW_COLUMNS)
+             .repartition("feed", "source_file").dropDuplicates(ENVELOPE_KEYS)
+             .sortWithinPartitions("feed", "source_file", "row_idx")
+             .write.mode("append").partitionBy("feed", "source_file").parquet(self.root))
+        return sum(arrived.values())
 
     def drop_feed(self, feed: str) -> None:
         """Remove every raw row of one feed by dropping its partition.
