@@ -46,9 +46,10 @@ def _current_feed(spark: SparkSession, folder: str, feed: str, keys: list[str])
     return current_fields(read_raw_log(spark, folder, feed), keys)
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace the published version of a table for this input folder, and read it back."""
     partition_by, sort_by = LAYOUT.get(name, (None, None))
-    return Warehouse.in_checkpoint_folder(spark).publish(df, name, partition_by, sort_by)
+    return Warehouse.for_job(spark, name, folder).publish(df, name, partition_by, sort_by)
 
 
 # ------------------------------------------------------------ normalisation
@@ -80,17 +81,17 @@ def capacity_lookup_job(spark, folder):
 
 
 def shipments_job(spark, folder):
-    return _publish(spark, "shipments", _pipeline(spark, folder).shipments)
+    return _publish(spark, folder, "shipments", _pipeline(spark, folder).shipments)
 
 
 def movements_job(spark, folder):
-    return _publish(spark, "movements", _pipeline(spark, folder).movements)
+    return _publish(spark, folder, "movements", _pipeline(spark, folder).movements)
 
 
 def seed_dimensions_job(spark, folder):
     """Publish both dimensions (replacing earlier copies) and return capacity with feed fields."""
     prepare(spark)
-    wh = Warehouse.in_checkpoint_folder(spark)
+    wh = Warehouse.for_job(spark, "seed_dimensions", folder)
     registry, capacity = read_feed_registry(spark, folder), read_capacity(spark, folder)
     wh.publish_all({"dim_feed": (registry, None, None), "dim_capacity": (capacity, None, None)})
     return seed_dims(wh.read("dim_feed"), wh.read("dim_capacity"))
@@ -99,15 +100,15 @@ def seed_dimensions_job(spark, folder):
 # ------------------------------------------------------------ marts
 
 def lane_monthly_job(spark, folder):
-    return _publish(spark, "lane_monthly", marts.lane_monthly(_pipeline(spark, folder).movements))
+    return _publish(spark, folder, "lane_monthly", marts.lane_monthly(_pipeline(spark, folder).movements))
 
 
 def carrier_monthly_job(spark, folder):
-    return _publish(spark, "carrier_monthly", marts.carrier_monthly(_pipeline(spark, folder).movements))
+    return _publish(spark, folder, "carrier_monthly", marts.carrier_monthly(_pipeline(spark, folder).movements))
 
 
 def kpi_monthly_job(spark, folder):
-    return _publish(spark, "kpi_monthly", marts.kpi_monthly(_pipeline(spark, folder).movements))
+    return _publish(spark, folder, "kpi_monthly", marts.kpi_monthly(_pipeline(spark, folder).movements))
 
 
 def lane_median_job(spark, folder):
@@ -119,7 +120,7 @@ def lane_median_approx_job(spark, folder):
 
 
 def anomalies_job(spark, folder):
-    return _publish(spark, "anomalies", _pipeline(spark, folder).anomalies)
+    return _publish(spark, folder, "anomalies", _pipeline(spark, folder).anomalies)
 
 
 def _rule(spark, folder, rule_id, columns):
@@ -168,15 +169,15 @@ def computed_totals_job(spark, folder):
 
 
 def reconciliation_job(spark, folder):
-    return _publish(spark, "reconciliation", _pipeline(spark, folder).reconciliation)
+    return _publish(spark, folder, "reconciliation", _pipeline(spark, folder).reconciliation)
 
 
 def dq_flags_job(spark, folder):
-    return _publish(spark, "dq_flags", _pipeline(spark, folder).dq_flags)
+    return _publish(spark, folder, "dq_flags", _pipeline(spark, folder).dq_flags)
 
 
 def assumptions_job(spark, folder):
-    return _publish(spark, "assumptions", _pipeline(spark, folder).assumptions)
+    return _publish(spark, folder, "assumptions", _pipeline(spark, folder).assumptions)
 
 
 def rail_component_check_job(spark, folder):
@@ -198,7 +199,7 @@ def quarantine_report_job(spark, folder, threshold: float = 0.01):
     units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments).persist()
     report = quality.quarantine_report(p.row_keys, units, threshold)
     dropped = units.where(~F.col("reached")).select("feed", "source_file", "first_row_idx")
-    wh = Warehouse.in_checkpoint_folder(spark)
+    wh = Warehouse.for_job(spark, "quarantine_report", folder)
     try:
         wh.publish_all({"quarantine_report": (report, None, ["feed"]), "quarantined_units": (dropped, None, ["feed"])})
     finally:
@@ -217,7 +218,7 @@ def quarantined_units_job(spark, folder):
 
 def full_refresh_job(spark, folder):
     p = _pipeline(spark, folder)
-    counts = full_refresh(p, Warehouse.in_checkpoint_folder(spark))
+    counts = full_refresh(p, Warehouse.for_job(spark, "full_refresh", folder))
     return refresh_report(spark, counts)
 
 
@@ -429,26 +430,26 @@ def utilisation_summary_job(spark, folder):
 
 # ------------------------------------------------------------ streaming
 
-def _streaming_refresh(spark, folder, refresh: bool) -> StreamingRefresh:
+def _streaming_refresh(spark, folder, job: str) -> StreamingRefresh:
     prepare(spark)
-    runner = StreamingRefresh(spark, Warehouse.in_checkpoint_folder(spark), read_feed_registry(spark, folder),
-                              read_capacity(spark, folder), refresh=refresh)
+    runner = StreamingRefresh(spark, Warehouse.for_job(spark, job, folder), read_feed_registry(spark, folder),
+                              read_capacity(spark, folder))
     runner.run(raw_stream(spark, log_sources(spark, folder)))
     return runner
 
 
 def stream_ingest_job(spark, folder):
     """Stream the raw logs into the raw store, refreshing marts per batch; return the store."""
-    return _streaming_refresh(spark, folder, refresh=True).store.read()
+    return _streaming_refresh(spark, folder, "stream_ingest").store.read()
 
 
 def stream_refresh_job(spark, folder):
     """Stream the raw logs, rebuilding every mart after each batch; report the last rebuild."""
-    return refresh_report(spark, _streaming_refresh(spark, folder, refresh=True).last_counts)
+    return refresh_report(spark, _streaming_refresh(spark, folder, "stream_refresh").counts())
 
 
 def stream_landing_route_job(spark, folder):
     prepare(spark)
-    router = LandingRouter(spark, f"{Warehouse.in_checkpoint_folder(spark).root}/landing")
+    router = LandingRouter(spark, f"{Warehouse.for_job(spark, "stream_landing_route", folder).root}/landing")
     router.run(notification_stream(spark, *table_source(spark, folder, "landing_objects")))
     return router.routes()

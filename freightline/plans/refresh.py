@@ -65,6 +65,12 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse) -> dict[str, int]:
     return {name: counts[name] for name in LAYOUT}
 
 
+def published_counts(warehouse: Warehouse) -> dict[str, int]:
+    """Rows of each derived table in its published version."""
+    published = warehouse.catalog()
+    return {name: warehouse.read(name).count() for name in LAYOUT if name in published}
+
+
 def refresh_report(spark, counts: dict[str, int]) -> DataFrame:
     """``(table_name, row_count)`` per written table."""
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "table_name string, row_count bigint")

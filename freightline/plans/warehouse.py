@@ -9,6 +9,7 @@ versions and catalog files stay until someone removes them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from datetime import datetime, timezone
@@ -83,6 +84,16 @@ class Warehouse:
         run = name or f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         return cls(spark, f"{checkpoint_root(spark)}/freightline/{run}")
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, job: str, folder: str) -> "Warehouse":
+        """The lasting place of what a job publishes from one input folder.
+
+        Every run of the job over that folder publishes here, so readers find the
+        latest version and streams resume. Jobs and data sets never mix.
+        """
+        source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{checkpoint_root(spark)}/freightline/{job}/{source}")
+
     @property
     def catalog_folder(self) -> str:
         return f"{self.root}/_catalog"

@@ -7,9 +7,9 @@ file can move lane medians and old months, so marts are recomputed rather
 than updated, and the stream keeps no aggregation state of its own.
 
 Progress lives in the checkpoint folder. A micro-batch that is replayed
-after a failure merges to the same store contents, because the merge keeps
-the latest batch of each file and drops copies; a restart therefore neither
-loses nor repeats rows.
+after a failure leaves the current rows as they were, because reading the
+store keeps the latest batch of each file and drops copies; a restart
+therefore neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from freightline.plans.pipeline import Pipeline
-from freightline.plans.refresh import full_refresh
+from freightline.plans.refresh import full_refresh, published_counts
 from freightline.plans.warehouse import FileSystem, Warehouse
 from freightline.sources.feeds import FEEDS
 from freightline.sources.raw import RawStore
@@ -63,6 +63,10 @@ class StreamingRefresh:
             pipeline = Pipeline.from_current(self.store.read(), self.registry, self.capacity)
             self.last_counts = full_refresh(pipeline, self.warehouse)
 
+    def counts(self) -> dict[str, int]:
+        """Rows per derived table after the last refresh, in this run or an earlier one."""
+        return self.last_counts or published_counts(self.warehouse)
+
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, then stop; call again to resume."""
         query = (stream.writeStream.foreachBatch(self.on_batch)

@@ -101,3 +101,14 @@ def test_tables_in_part_files_stream_like_single_files(spark, data_dir, scratch)
     runner.run(raw_stream(spark, log_sources(spark, scratch)))
     assert runner.store.read().count() == jobs.raw_replace_file_job(spark, source).count() > 0
     assert sorted(jobs.stream_landing_route_job(spark, scratch).collect()) == sorted(jobs.stream_landing_route_job(spark, source).collect())
+
+
+def test_jobs_publish_to_one_place_and_resume(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    jobs.kpi_monthly_job(spark, folder)
+    place = Warehouse.for_job(spark, "kpi_monthly", folder)
+    first = place.path("kpi_monthly")
+    again = jobs.kpi_monthly_job(spark, folder)
+    assert place.path("kpi_monthly") != first and place.read("kpi_monthly").count() == again.count()
+    runs = [sorted(jobs.stream_refresh_job(spark, folder).collect()) for _ in range(2)]
+    assert runs[0] == runs[1] and len(runs[0]) == 9
