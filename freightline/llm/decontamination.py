@@ -6,9 +6,9 @@ it intact. Seeds of documents and of benchmark items are joined. Around each
 hit the item's words are laid beside the document's, and the hit counts if
 enough of them agree.
 
-Document seeds first pass a Bloom filter of fixed size made from the
-benchmark, so the join handles real hits and hardly anything else, however
-large either side is.
+Document seeds first pass a Bloom filter made from the benchmark, so the join
+handles real hits and hardly anything else. All seeds that pass are joined: a
+false one finds no partner there and costs time only.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ MASKS = ("11101101", "11010111", "10111011")
 SPAN = 8
 #: Words compared on each side of a hit.
 REACH = 28
-#: Size of the Bloom filter: 2 MiB.
-FILTER_BITS = 1 << 24
+#: The Bloom filter has at least 16 bits a seed, within these powers of two: 2 to 32 MiB.
+FILTER_POWERS = 24, 28
+#: Bits set for each seed.
+SEED_BITS = 4
 _SEEDS = "id long, seed long, place long, around binary"
 
 
@@ -52,18 +54,24 @@ def around(hashes: np.ndarray, places: np.ndarray, missing: int) -> list[bytes]:
     return [padded[place:place + 2 * REACH].tobytes() for place in places.tolist()]
 
 
-def _bits(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = np.uint64(FILTER_BITS - 1)
-    return (seed & size).astype(np.int64), (seed >> np.uint64(32) & size).astype(np.int64)
+def _passing(seed: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of the seeds whose bits are all set in the filter."""
+    last = np.uint64(64 * len(known) - 1)
 
+    def is_set(bit: np.ndarray) -> np.ndarray:
+        bit = bit & last
+        return known[(bit >> np.uint64(6)).view(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) != 0
 
-def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataFrame:
-    """Seeds of each text with the words around them; with ``known``, only of those that the filter passes.
+    place = np.flatnonzero(is_set(seed))
+    for k in range(1, SEED_BITS):
+        left = seed[place]
+        place = place[is_set(left + np.uint64(k) * (left >> np.uint64(32)))]
+    return place
 
-    Of filtered hits, one for each mask in every four places goes on: they share the words around them.
-    """
+
+def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataFrame:
+    """Seeds of each text with the words around them; with ``known``, only of those that the filter passes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = None if known is None else np.unpackbits(known.value.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
             words = hash_words(*text_buffer(batch.column(1)), ALPHANUMERIC)
             found = []
@@ -73,16 +81,12 @@ def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataF
             elif len(words.hashes):
                 for at in range(0, len(words.hashes), 1 << 18):
                     for s in seeds(words.hashes[at:at + (1 << 18) + SPAN - 1]):
-                        first, second = _bits(s)
-                        place = np.flatnonzero(passes[first])
-                        place = place[passes[second[place]]]
+                        place = _passing(s, known.value)
                         row = np.searchsorted(words.bounds, place + at, "right") - 1
                         inside = place + at + SPAN <= words.bounds[row + 1]
                         place, row = place[inside], row[inside]
-                        _, one = np.unique((place + at) // 4, return_index=True)
-                        for r in np.unique(row[one]):
-                            own = one[row[one] == r]
-                            found.append((int(r), s[place[own]], place[own] + at - words.bounds[r]))
+                        for r, own in zip(np.unique(row).tolist(), np.split(place, np.flatnonzero(np.diff(row)) + 1)):
+                            found.append((r, s[own], own + at - words.bounds[r]))
             for row, seed, place in found:
                 if len(seed):
                     yield pa.RecordBatch.from_arrays(
@@ -94,15 +98,16 @@ def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataF
 
 
 def seed_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter over all seeds, gathered as at most 262,144 words of 64 bits."""
-    seed = F.col("seed")
-    places = F.array(seed.bitwiseAND(F.lit(FILTER_BITS - 1)),
-                     F.shiftrightunsigned(seed, 32).bitwiseAND(F.lit(FILTER_BITS - 1)))
+    """A Bloom filter over all seeds, gathered as words of 64 bits."""
+    least, most = FILTER_POWERS
+    size = 1 << min(most, max(least, (16 * item_seeds.count()).bit_length()))
+    first, step = (half.bitwiseAND(F.lit(size - 1)) for half in (F.col("seed"), F.shiftrightunsigned("seed", 32)))
+    places = F.array(*[(first + step * k).bitwiseAND(F.lit(size - 1)) for k in range(SEED_BITS)])
     words = item_seeds.select(F.explode(places).alias("bit")) \
-        .groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bits
+        .groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_words: int = 8) -> DataFrame:

@@ -150,6 +150,17 @@ def test_decontamination_tolerates_replaced_words(spark, docs, empty):
     assert decontamination.benchmark_overlaps(docs, empty.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_decontamination_finds_items_beside_seeds_of_others(spark):
+    # The long item shares the window that starts one word before the short one, but is not quoted itself.
+    short = "one two three four five six seven eight"
+    long = "zero one two three four five six seven " + prose(64, 16)
+    rows = [(k, f"{prose(65 + k, 21 + k)} zero {short} {prose(75 + k, 20)}") for k in range(4)]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1),
+        spark.createDataFrame([(1, short), (2, long)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, 1) for k in range(4)]
+
+
 def test_language_id(spark, empty):
     # Made-up languages: each has syllables of its own.
     rows = [(k, " ".join(random.Random(k).choice(("ka", "ti", "mo") if k % 2 else ("sch", "ver", "ung")) * 2 for _ in range(30)),
