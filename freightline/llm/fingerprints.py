@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its words, weighted by how often they occur. For every
-sample, each term draws two gamma variates and a uniform one from a hash of the
-term, so all texts draw alike. From them and its weight follow a quantised
-weight and a rank, and the term with the lowest rank is the sample. Two texts
-share a sample with the probability of their generalised Jaccard similarity,
-the sum of the smaller weights over the sum of the larger ones.
+A text's terms are its words, weighted by how often they occur. Each occurrence
+is numbered, so the third "the" differs from the second. For every sample, a
+hash ranks all numbered words of all texts alike, and a text's lowest is the
+sample. Texts have as many occurrences of a word in common as the smaller of
+their two weights, so they share a sample with the probability of their
+generalised Jaccard similarity, the sum of the smaller weights over the sum of
+the larger ones.
 
 Only SQL functions are used. A text's terms are gathered inside its row, and
 samples are plain minima, so no group of rows has to be held together.
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from freightline.llm.storage import materialise
 
-SAMPLES = 16
+#: Similarities are estimated with a standard error of at most 0.0625.
+SAMPLES = 64
 #: Neighbouring ids ordered together in one task, about.
 ORDERED_TOGETHER = 200_000
 
 
 def with_terms(texts: DataFrame, text: str) -> DataFrame:
-    """Replace a text by ``terms``: each distinct word's hash and the log of its number of occurrences.
+    """Replace a text by ``terms``: each distinct word's hash and its number of occurrences.
 
     Words are what stands between spaces, compared in small letters. A text without words has the empty word.
     """
@@ -32,29 +34,11 @@ def with_terms(texts: DataFrame, text: str) -> DataFrame:
     firsts = F.filter(F.sequence(F.lit(0), F.size("_words")),
                       lambda k: (k == 0) | ~F.get("_words", k).eqNullSafe(F.get("_words", k - 1)))
     terms = F.transform(F.slice("_firsts", 1, F.size("_firsts") - 1), lambda first, k: F.struct(
-        F.get("_words", first).alias("term"), F.log(F.get("_firsts", k + 1) - first).alias("log_weight")))
+        F.get("_words", first).alias("term"), (F.get("_firsts", k + 1) - first).alias("weight")))
     return texts.withColumn("_words", F.sort_array(hashes)).withColumn("_firsts", firsts) \
         .withColumn("terms", terms).drop("_words", "_firsts", text)
 
 
-def _uniform(bits: Column, shift: int) -> Column:
-    """A number above 0 and up to 1 from 32 bits of a hash."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(1.0)) * F.lit(2.0**-32)
-
-
-def sample(term: Column, log_weight: Column, number: int) -> Column:
-    """Rank of a weighted term in a sample, with 24 bits that name the term and its quantised weight."""
-    first = F.xxhash64(term, F.lit(number))
-    second = F.xxhash64(first)
-    scale = -F.log(_uniform(first, 0) * _uniform(first, 32))
-    draw = -F.log(_uniform(second, 0) * _uniform(second, 32))
-    shift = _uniform(first.bitwiseXOR(second), 16)
-    level = F.floor(log_weight / scale + shift)
-    rank = F.log(draw) - scale * (level - shift + F.lit(1.0))
-    name = first.bitwiseXOR(level * 7919).bitwiseAND(F.lit(0xFFFFFF))
-    return F.shiftleft(((rank + 128) * F.lit(2.0**30)).cast("long"), 24).bitwiseOR(name)
-
-
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text: six hex digits a sample.
 
@@ -63,7 +47,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     """
     # The outer form, though no text is without terms: for the other one, Spark computes the terms a second time as a filter.
     terms = with_terms(texts.select(*keys, text), text).select(*keys, F.inline_outer("terms"))
-    lowest = terms.groupBy(*keys).agg(*[F.min(sample(F.col("term"), F.col("log_weight"), k)).alias(f"_{k}") for k in range(samples)])
+    numbered = terms.select(*keys, "term", F.explode_outer(F.sequence(F.lit(1), F.col("weight"))).alias("number"))
+    lowest = numbered.groupBy(*keys).agg(*[F.min(F.xxhash64("term", "number", F.lit(k))).alias(f"_{k}") for k in range(samples)])
     names = [F.lpad(F.lower(F.hex(F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFF)))), 6, "0") for k in range(samples)]
     return lowest.select(*keys, F.concat(*names).alias("fingerprint"))
 

@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -188,6 +189,20 @@ def test_fingerprints(docs, texts):
     assert rows[18] != rows[27]
 
 
+def test_fingerprints_estimate_similarity(spark):
+    pairs = []
+    for k in range(200):
+        words = [f"{word}{k}" for word in prose(k, 60).split()]
+        pairs.append((words, words[:50] + [f"{word}{k}" for word in prose(k + 1000, 10).split()]))
+    rows = [(k, side, " ".join(words)) for k, pair in enumerate(pairs) for side, words in enumerate(pair)]
+    prints = fingerprints.fingerprints(spark.createDataFrame(rows, "pair long, side long, text string"), ["pair", "side"])
+    sides = prints.groupBy("pair").pivot("side", [0, 1]).agg(F.first("fingerprint"))
+    found = [r.likeness for r in sides.orderBy("pair").select(fingerprints.likeness("0", "1").alias("likeness")).collect()]
+    true = [(Counter(a) & Counter(b)).total() / (Counter(a) | Counter(b)).total() for a, b in pairs]
+    errors = np.array(found) - true
+    assert abs(errors.mean()) < 0.02 and np.sqrt((errors**2).mean()) < 0.07
+
+
 def test_chat_perspectives(spark):
     # A made-up conversation of three speakers.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, None, None, None)]
