@@ -4,7 +4,7 @@ A seed is a hash of some of the words in a window of eight; a mask says which.
 Since every mask ignores other positions, a replaced word leaves seeds next to
 it intact. Seeds of documents and of benchmark items are joined. Around each
 hit the item's words are laid beside the document's, and the hit counts if
-enough of them agree.
+they agree over a long enough stretch, wherever in the item it lies.
 
 Document seeds first pass a Bloom filter made from the benchmark, so the join
 handles real hits and hardly anything else. All seeds that pass are joined: a
@@ -110,12 +110,33 @@ def seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def longest_stretch(same: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Agreeing words and length of the best stretch around each hit.
+
+    A row of ``same`` says which words near a hit agree. Of the stretches that
+    hold the hit's window and agree in ``least_share`` of their words, the one
+    with most agreeing words counts, and of equal ones the shortest. Without
+    any, both numbers are 0.
+    """
+    before = np.zeros((len(same), 2 * REACH + 1), np.int64)
+    np.cumsum(same, axis=1, out=before[:, 1:])
+    ends = np.arange(REACH + SPAN, 2 * REACH + 1)
+    best = np.zeros(len(same), np.int64)
+    for start in range(REACH + 1):
+        matched, length = before[:, ends] - before[:, [start]], ends - start
+        rank = np.where(matched >= least_share * length, matched * 64 + 63 - length, 0)
+        best = np.maximum(best, rank.max(axis=1))
+    return best // 64, np.where(best > 0, 63 - best % 64, 0)
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_words: int = 8) -> DataFrame:
     """Rows (doc_id, item_id, place, matched_words, share) for every document that holds an item's words.
 
-    ``share`` is the part of the item's words within 28 of a hit that the
-    document has at the same places; the best hit counts, and ``place`` is where
-    its window starts, in words from 0. Words are runs of letters and digits
+    A document holds an item if a stretch of both agrees in ``least_share`` of its
+    words, and the agreeing words are at least ``least_words`` and that share of
+    the item, or of 28 words if it is longer. ``matched_words`` counts them within
+    28 words of a hit, and ``share`` is their part of the stretch. The hit with
+    most of them counts, and ``place`` is where its window starts, in words from 0. Words are runs of letters and digits
     without regard to case. Items of fewer than eight words cannot be told from
     ordinary text and match nothing, like null or empty texts. Items without an
     id and documents without one are compared too and keep the null. Repeated
@@ -129,15 +150,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, 2 * REACH) for k in (3, 4))
-            matched, there = (left == right).sum(axis=1), (right != 0).sum(axis=1)
-            out = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(matched), pa.array(matched / there)],
+            matched, length = longest_stretch(left == right, least_share)
+            needed = np.maximum(least_words, least_share * np.minimum(REACH, (right != 0).sum(axis=1)))
+            out = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(matched), pa.array(matched / np.maximum(length, 1))],
                                              ["doc_id", "item_id", "place", "matched_words", "share"])
-            yield out.filter(pa.array((matched >= least_words) & (matched >= least_share * there)))
+            yield out.filter(pa.array(matched >= needed))
 
     pairs = hits.select(F.col("id").alias("doc_id"), "seed", "place", F.col("around").alias("ours")) \
         .join(items.select(F.col("id").alias("item_id"), "seed", F.col("around").alias("theirs")), "seed") \
         .select("doc_id", "item_id", "place", "ours", "theirs")
-    best = F.max(F.struct("share", "matched_words", (-F.col("place")).alias("back"))).alias("best")
+    best = F.max(F.struct("matched_words", "share", (-F.col("place")).alias("back"))).alias("best")
     return pairs.mapInArrow(compare, "doc_id long, item_id long, place long, matched_words long, share double") \
         .groupBy("doc_id", "item_id").agg(best) \
         .select("doc_id", "item_id", (-F.col("best.back")).alias("place"), "best.matched_words", "best.share")

@@ -162,6 +162,15 @@ def test_decontamination_finds_items_beside_seeds_of_others(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, 1) for k in range(4)]
 
 
+def test_decontamination_finds_equal_quotes_from_any_part(spark):
+    item = prose(90, 38).split()
+    quotes = [item[:25], item[6:31], item[13:], item[:15], item[23:]]
+    rows = [(k, f"{prose(91 + k, 40)} {' '.join(quote)} {prose(97 + k, 40)}") for k, quote in enumerate(quotes)]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+
+
 def test_language_id(spark, empty):
     # Made-up languages: each has syllables of its own.
     rows = [(k, " ".join(random.Random(k).choice(("ka", "ti", "mo") if k % 2 else ("sch", "ver", "ung")) * 2 for _ in range(30)),
