@@ -25,17 +25,28 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, written so that it stays the same: ids can be null or repeated."""
+    return materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
-    extra = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = decontamination.benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = decontamination.benchmark_overlaps(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark) \
+        .select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

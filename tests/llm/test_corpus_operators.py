@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from freightline.llm import (
     bpe, chat, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, token_files, warc,
 )
@@ -171,6 +172,17 @@ def test_decontamination_finds_equal_quotes_from_any_part(spark):
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
 
 
+def test_pipeline_decides_by_row_when_ids_are_null_or_repeated(spark, scratch):
+    item, copy = prose(110, 30), prose(111)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, copy), (None, copy), (5, copy), (5, prose(112)), (7, prose(113)), (7, prose(113)), (None, item), (8, item), (8, prose(114))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = corpus_pipeline.one_of_each_group(spark, docs, scratch)
+    assert Counter(map(tuple, one.collect())) == Counter([(5, copy), rows[3], rows[4], (8, item), rows[8]])
+    clean = corpus_pipeline.without_benchmark_items(spark, docs, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[:6] + rows[8:])
+
+
 def test_language_id(spark, empty):
     # Made-up languages: each has syllables of its own.
     rows = [(k, " ".join(random.Random(k).choice(("ka", "ti", "mo") if k % 2 else ("sch", "ver", "ung")) * 2 for _ in range(30)),
