@@ -4,7 +4,7 @@ Byte-level BPE splits a text before each space that precedes a non-space
 character, whatever follows. So the ids of a text are the ids of its
 space-separated pieces, one after another, and a piece seen before needs no
 second encoding. Texts with white space directly after a space are encoded
-whole.
+whole, and so are those that spell out one of the tokenizer's added tokens.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 
 class Encoder(dict):
-    """Encodes texts as little-endian unsigned 32-bit ids, special tokens taken as plain text.
+    """Encodes texts as little-endian unsigned 32-bit ids, the same that the tokenizer itself gives.
 
     The mapping itself is the cache: from a piece of text to the ids of a space and that piece, or to
     None where white space follows the space.
@@ -36,8 +36,8 @@ class Encoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self.whole([mark])[0] for mark in ".,;:!?\n"}
         # The characters by which the vocabulary writes bytes: their own where printable, else from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -84,6 +84,9 @@ class Encoder(dict):
         split = [text.split(" ") for text in texts]
         heads = self.whole([pieces.pop(0) for pieces in split])
         for text, pieces, head in zip(texts, split, heads):
+            if any(token in text for token in self.added):
+                yield self.whole([text])[0]
+                continue
             try:
                 yield head + b"".join(map(self.__getitem__, pieces))
             except TypeError:  # white space follows a space somewhere

@@ -120,7 +120,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, features: int = FEA
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = np.array(batch.column(1).to_pylist())
-            for lang in set(labels.tolist()):
+            for lang in sorted(set(labels.tolist())):
                 data, words = _words(batch.column(0).filter(pa.array(labels == lang)))
                 hashes, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
                 spelled = _spelled(data, words, first)
@@ -132,19 +132,20 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, features: int = FEA
                     else:
                         found, n = hashes, times
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), length, np.int32)),
+                        [pa.array(np.full(len(found), languages.index(lang), np.int32)), pa.array(np.full(len(found), length, np.int32)),
                          pa.array(found.view(np.int64)), pa.array(n)], ["lang", "length", "feature", "n"])
 
-    counts = drawn.select("text", "lang").mapInArrow(count, "lang string, length int, feature long, n long") \
+    counts = drawn.select("text", "lang").mapInArrow(count, "lang int, length int, feature long, n long") \
         .groupBy("lang", "length", "feature").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "feature")
-    found = counts.where("n > 1").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= features).toPandas()
+    found = counts.where("n > 1").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= features) \
+        .select("lang", "length", "feature", "n").toArrow()
     known, weights = [], []
     for length in range(LONGEST + 1):
-        part = found[found["length"] == length]
-        hashes, at = np.unique(part["feature"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
+        lang, _, feature, n = (column.to_numpy() for column in found.filter(pc.field("length") == length).columns)
+        hashes, at = np.unique(feature.view(np.uint64), return_inverse=True)
         table = np.full((len(hashes), len(languages)), 0.5)
-        table[at, [languages.index(lang) for lang in part["lang"]]] = part["n"]
+        table[at, lang] = n
         known.append(hashes)
         weights.append(np.log(table / table.sum(axis=0)))
     return Model(languages, known, weights)

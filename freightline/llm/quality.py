@@ -138,9 +138,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> M
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(packed, pa.binary())],
                                              ["doc_id", "good", "buckets"])
 
-    sample = drawn.mapInArrow(gather, "doc_id long, good boolean, buckets binary").toPandas().sort_values("doc_id")
-    own = [np.frombuffer(b, np.int32) for b in sample["buckets"]]
-    good = sample["good"].to_numpy(bool)
+    sample = drawn.mapInArrow(gather, "doc_id long, good boolean, buckets binary").toArrow().sort_by("doc_id")
+    own = [np.frombuffer(b.as_buffer(), np.int32) for b in sample["buckets"]]
+    good = sample["good"].to_numpy()
     if good.all() or not good.any():
         return Model(np.zeros(BUCKETS), 0.0, float(np.log(sizes[True] / sizes[False])))
     back = np.arange(len(own)) % 5 == 0

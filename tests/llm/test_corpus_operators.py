@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from freightline.llm import (
@@ -31,7 +32,8 @@ def prose(seed, n=80):
 def texts():
     long = prose(1, 3000)
     return [None, "", " ", "one", "a  b   c \n d", "it's\nfine, é 漢字 🙂", prose(2), prose(2), prose(2) + " extra end", prose(3), long,
-            long + " tail", "<|endoftext|> x", "x " * 50]
+            long + " tail", "<|endoftext|> x", "x " * 50,
+            "a word <|endoftext|>and  more", "not <|endoftext| one"]
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +47,7 @@ def empty(spark):
 
 
 def whole_ids(text):
-    tokenizer = bpe.encoder(bpe.tokenizer_file()).tokenizer
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(bpe.tokenizer_file()).encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_files_round_trip(spark, docs, texts, empty):
