@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightline.llm.bloom import bloom_filter, passing
 from freightline.llm.storage import materialise
 from freightline.llm.words import ALPHANUMERIC, hash_words, mix, text_buffer
 
@@ -28,10 +29,6 @@ MASKS = ("11101101", "11010111", "10111011")
 SPAN = 8
 #: Words compared on each side of a hit.
 REACH = 28
-#: The Bloom filter has at least 16 bits a seed, within these powers of two: 2 to 32 MiB.
-FILTER_POWERS = 24, 28
-#: Bits set for each seed.
-SEED_BITS = 4
 _SEEDS = "id long, seed long, place long, around binary"
 
 
@@ -54,21 +51,6 @@ def around(hashes: np.ndarray, places: np.ndarray, missing: int) -> list[bytes]:
     return [padded[place:place + 2 * REACH].tobytes() for place in places.tolist()]
 
 
-def _passing(seed: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Places of the seeds whose bits are all set in the filter."""
-    last = np.uint64(64 * len(known) - 1)
-
-    def is_set(bit: np.ndarray) -> np.ndarray:
-        bit = bit & last
-        return known[(bit >> np.uint64(6)).view(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) != 0
-
-    place = np.flatnonzero(is_set(seed))
-    for k in range(1, SEED_BITS):
-        left = seed[place]
-        place = place[is_set(left + np.uint64(k) * (left >> np.uint64(32)))]
-    return place
-
-
 def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataFrame:
     """Seeds of each text with the words around them; with ``known``, only of those that the filter passes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +63,7 @@ def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataF
             elif len(words.hashes):
                 for at in range(0, len(words.hashes), 1 << 18):
                     for s in seeds(words.hashes[at:at + (1 << 18) + SPAN - 1]):
-                        place = _passing(s, known.value)
+                        place = passing(s, known.value)
                         row = np.searchsorted(words.bounds, place + at, "right") - 1
                         inside = place + at + SPAN <= words.bounds[row + 1]
                         place, row = place[inside], row[inside]
@@ -97,19 +79,6 @@ def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataF
     return table.mapInArrow(find, _SEEDS)
 
 
-def seed_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter over all seeds, gathered as words of 64 bits."""
-    least, most = FILTER_POWERS
-    size = 1 << min(most, max(least, (16 * item_seeds.count()).bit_length()))
-    first, step = (half.bitwiseAND(F.lit(size - 1)) for half in (F.col("seed"), F.shiftrightunsigned("seed", 32)))
-    places = F.array(*[(first + step * k).bitwiseAND(F.lit(size - 1)) for k in range(SEED_BITS)])
-    words = item_seeds.select(F.explode(places).alias("bit")) \
-        .groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits.view(np.uint64)
-
-
 def longest_stretch(same: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
     """Agreeing words and length of the best stretch around each hit.
 
@@ -144,7 +113,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
     """
     own = benchmark.select(F.col("item_id").cast("long"), "text")
     items = materialise(_seed_rows(own, 0, None), "benchmark-seeds")
-    known = docs.sparkSession.sparkContext.broadcast(seed_filter(items))
+    known = docs.sparkSession.sparkContext.broadcast(bloom_filter(items, "seed"))
     hits = _seed_rows(docs.select("doc_id", "text"), 1, known)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

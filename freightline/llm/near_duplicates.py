@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightline.llm.bloom import bloom_filter, passing
 from freightline.llm.components import component_ids
 from freightline.llm.storage import materialise
 from freightline.llm.words import NON_SPACE, hash_words, mix, shingles, text_buffer
@@ -105,17 +106,25 @@ def signatures(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS
     return docs.select("doc_id", "text").mapInArrow(sign, _SIGNATURES)
 
 
-def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``node`` and ``shingles``, the sorted set, for every (doc_id, text)."""
+def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``shingles``, the sorted set, for the texts whose ``doc_id`` is among ``nodes``.
+
+    Texts are read where they lie: a Bloom filter of the nodes sifts them, so no text
+    is shuffled. A few sets of other documents come along.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(bloom_filter(nodes.select(F.xxhash64("node").alias("hash")), "hash"))
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            asked = passing(batch.column(2).to_numpy().view(np.uint64), known.value)
+            for at in range(0, len(asked), 500):
+                part = batch.take(pa.array(asked[at:at + 500]))
                 words = hash_words(*text_buffer(part.column(1)), NON_SPACE)
                 sets = [distinct_shingles(words.of(k), width).view(np.int64) for k in range(part.num_rows)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return texts.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
+    return docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash")) \
+        .mapInArrow(collect, "node long, shingles array<long>")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -136,9 +145,32 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _leaders(members: DataFrame, count: int) -> DataFrame:
     """The ``count`` members of each bucket that share buckets with the most others."""
-    order = Window.partitionBy("band", "key").orderBy(F.desc("company"), "node")
+    order = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
     return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count) \
-        .select("band", "key", *[F.col(name).alias(f"lead_{name}") for name in ("node", "group", "size", "shared")])
+        .select("bucket", *[F.col(name).alias(f"lead_{name}") for name in ("node", "group", "size", "shared", "buckets")])
+
+
+def _first_shared() -> Column:
+    """Whether this is the first bucket that a pair shares, in numeric order.
+
+    So a pair that shares many buckets comes up once. Passed over in the others, it
+    is still among the members of the first, which stays open until the two are
+    compared or connected.
+    """
+    return F.array_min(F.array_intersect("buckets", "lead_buckets")) == F.col("bucket")
+
+
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """A row for each node and bucket that it shares with others.
+
+    ``buckets`` are all such buckets of the node, and ``company`` counts the others in them.
+    """
+    bands = classes.select("node", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key")) \
+        .select("node", "size", F.xxhash64("band", "key").alias("bucket"))
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    nodes = materialise(bands.join(shared, "bucket"), "shared-buckets").groupBy("node", "size") \
+        .agg(F.sum("n").alias("company"), F.collect_set("bucket").alias("buckets"))
+    return nodes.select("*", F.explode("buckets").alias("bucket"))
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
@@ -155,16 +187,23 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
         .groupBy("node").agg(F.count("*").alias("own"))
 
 
+def _open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with their ``group`` by now, of buckets that hold more than one."""
+    grouped = members.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
+    return grouped.join(mixed.select("bucket"), "bucket")
+
+
 def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Members that can still have a link in their bucket, with ``shared``, how many of their shingles others have.
 
     Two sets have at most the smaller ``shared`` in common, which bounds their similarity.
+    ``sets`` are those of the members alone.
     """
-    own = _own_shingles(sets.join(members.select("node").distinct(), "node", "left_semi"))
-    members = members.drop("shared").join(own, "node", "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
-    members = materialise(members, "shared-shingles")
-    least = members.groupBy("band", "key").agg(F.min("size").alias("_least"))
-    return members.join(least, ["band", "key"]).where(_can_link("size", "_least", F.col("shared"), percent)).drop("_least")
+    members = members.drop("shared").join(_own_shingles(sets), "node", "left") \
+        .withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    least = members.groupBy("bucket").agg(F.min("size").alias("_least"))
+    return members.join(least, "bucket").where(_can_link("size", "_least", F.col("shared"), percent)).drop("_least")
 
 
 def _can_link(size: str, other: str, common: Column, percent: int) -> Column:
@@ -187,26 +226,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     nodes = signed.where("doc_id is not null and n_shingles > 0")
     classes = nodes.groupBy(*same).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     classes = materialise(classes, "classes")
-    members = classes.select("node", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialise(members.join(shared, ["band", "key"]), "shared-buckets")
-    members = materialise(members.drop("n").join(members.groupBy("node").agg(F.sum("n").alias("company")), "node"), "bucket-members")
-    texts = docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = materialise(shingle_sets(texts, width), "candidate-sets")
+    members = materialise(bucket_members(classes), "bucket-members")
+    sets = materialise(shingle_sets(docs, members.select("node").distinct(), width), "candidate-sets")
 
     groups = classes.sparkSession.createDataFrame([], "node long, group long")
     compared = classes.sparkSession.createDataFrame([], "a long, b long")
-    members, count = members.withColumn("shared", F.col("size")), 1
-    while True:
-        members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        mixed = members.groupBy("band", "key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
-        members = materialise(members.join(mixed.select("band", "key"), ["band", "key"]), "open-buckets")
-        if members.isEmpty():
-            break
+    members, count = materialise(_open(members.withColumn("shared", F.col("size")), groups), "open-buckets"), 1
+    while not members.isEmpty():
         leaders = materialise(_leaders(members, count), "leaders")
         common = F.least("size", "lead_size", "shared", "lead_shared")
-        pairs = members.join(leaders, ["band", "key"]) \
-            .where((F.col("group") != F.col("lead_group")) & _can_link("size", "lead_size", common, percent)) \
+        pairs = members.join(leaders, "bucket") \
+            .where((F.col("group") != F.col("lead_group")) & _can_link("size", "lead_size", common, percent) & _first_shared()) \
             .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct()
         pairs = materialise(pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
         compared = compared.union(pairs)
@@ -214,8 +244,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         if not found.isEmpty():
             known = groups.select(F.col("group").alias("a"), F.col("node").alias("b"))
             groups = component_ids(known.union(found)).withColumnRenamed("component", "group")
-        done = leaders.select("band", "key", F.col("lead_node").alias("node"))
-        members = _linkable(members.drop("group").join(done, ["band", "key", "node"], "left_anti"), sets, percent)
+        done = leaders.select("bucket", F.col("lead_node").alias("node"))
+        members = materialise(_open(members.join(done, ["bucket", "node"], "left_anti"), groups), "open-buckets")
+        sets = materialise(sets.join(members.select("node").distinct(), "node", "left_semi"), "open-sets")
+        members = materialise(_linkable(members, sets, percent), "linkable")
         count *= MORE_LEADERS
 
     rooted = classes.select(F.col("node"), *same).join(groups, "node", "left") \
