@@ -35,19 +35,20 @@ ANOMALY_COLUMNS = [
 ]
 
 
-def _median_input(movements_df: DataFrame) -> DataFrame:
+def median_input(movements_df: DataFrame) -> DataFrame:
+    """The movements whose cost per tonne makes up their lane's median."""
     return in_scope(movements_df).where(F.col("has_tonnes") & F.col("has_cost"))
 
 
 def lane_median(movements_df: DataFrame) -> DataFrame:
     """Exact lower median cost per tonne of each lane, pooling feeds and periods."""
-    med = lower_median(_median_input(movements_df), ["lane"], "cost_per_tonne")
+    med = lower_median(median_input(movements_df), ["lane"], "cost_per_tonne")
     return med.select("lane", F.col("median").cast(NUM).alias("median_cpt"), F.col("n").alias("loads"))
 
 
 def lane_median_approx(movements_df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate lane median with exact counts; rank error at most n / accuracy."""
-    med = approx_median(_median_input(movements_df), ["lane"], "cost_per_tonne", accuracy)
+    med = approx_median(median_input(movements_df), ["lane"], "cost_per_tonne", accuracy)
     return med.select("lane", F.col("median").cast(NUM).alias("median_cpt"), F.col("n").alias("loads"))
 
 
@@ -67,6 +68,12 @@ def _deviation(value: Column, base: Column) -> Column:
     return ratio(value - base, base)
 
 
+def is_cost_spike(median: Column, factor: float = SPIKE_FACTOR) -> Column:
+    """Whether a movement costs so much more per tonne than its lane's median that rule R1 holds."""
+    return F.col("has_tonnes") & F.col("has_cost") & (median > 0) \
+        & (F.col("cost_per_tonne") >= F.lit(factor).cast("decimal(4,2)") * median)
+
+
 def rule_hits(movements_df: DataFrame, medians: DataFrame | None, spike_factor: float = SPIKE_FACTOR,
               under_pct: int = UNDER_UTILISED_PCT, over_pct: int = OVER_CAPACITY_PCT,
               rules: tuple[str, ...] | None = None) -> DataFrame:
@@ -86,8 +93,7 @@ def rule_hits(movements_df: DataFrame, medians: DataFrame | None, spike_factor:
     null_num = F.lit(None).cast(NUM)
     under = F.lit(under_pct).cast(NUM)
     over = F.lit(over_pct).cast(NUM)
-    spike = (F.col("has_tonnes") & F.col("has_cost") & (med > 0)
-             & (F.col("cost_per_tonne") >= F.lit(spike_factor).cast("decimal(4,2)") * med))
+    spike = is_cost_spike(med, spike_factor)
 
     def hit(rule_id: str, cond: Column, baseline: Column, deviation: Column) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)),

@@ -33,15 +33,17 @@ def _locate(counts: DataFrame, keys: list[str], step: Column) -> DataFrame:
         .select(*keys, "n", (F.col("k") - before).alias("k"), "step")
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str, steps: tuple[int, ...] = STEPS) -> DataFrame:
-    """Exact lower median of ``value`` per group of ``keys``.
+def count_values(df: DataFrame, keys: list[str], value: str, counts: dict[str, Column] | None = None) -> DataFrame:
+    """How often each group of ``keys`` has each value ``v``: ``c``, or the counts asked for. NULL values do not count."""
+    counts = counts or {"c": F.count(F.lit(1))}
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(*[c.alias(name) for name, c in counts.items()])
 
-    The lower median is the smallest v such that at least half of the group's
-    values are at most v, i.e. the value at rank ceil(n / 2). Returns
-    ``keys, median, n``. NULL values do not count. What one task ranks of a group
-    are its distinct whole numbers, then the distinct values within one step.
+
+def median_of_counts(counts: DataFrame, keys: list[str], steps: tuple[int, ...] = STEPS) -> DataFrame:
+    """Exact lower median per group of ``keys``, from how often (``c``) it has each value ``v``.
+
+    ``counts`` is read several times, so for large inputs it should be a stored table.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     left = counts
     for per_unit in steps:
         step = F.floor(F.col("v") * per_unit)
@@ -51,6 +53,17 @@ def lower_median(df: DataFrame, keys: list[str], value: str, steps: tuple[int, .
     return _locate(left, keys, F.col("v")).select(*keys, F.col("step").alias("median"), "n")
 
 
+def lower_median(df: DataFrame, keys: list[str], value: str, steps: tuple[int, ...] = STEPS) -> DataFrame:
+    """Exact lower median of ``value`` per group of ``keys``.
+
+    The lower median is the smallest v such that at least half of the group's
+    values are at most v, i.e. the value at rank ceil(n / 2). Returns
+    ``keys, median, n``. NULL values do not count. What one task ranks of a group
+    are its distinct whole numbers, then the distinct values within one step.
+    """
+    return median_of_counts(count_values(df, keys, value), keys, steps)
+
+
 def approx_median(df: DataFrame, keys: list[str], value: str,
                   accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Approximate median per group with exact counts; rank error at most n / accuracy."""

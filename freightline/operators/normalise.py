@@ -4,7 +4,9 @@ rail      one sheet row is one movement
 road_uk   one sheet row is one leg, kept at leg grain
 road_eu   several charge lines make one shipment, rolled up here
 
-Every function takes and returns DataFrames; nothing is collected.
+Every function takes and returns DataFrames; nothing is collected. ``keep`` names
+envelope columns to carry along, such as the load a row came with; charge lines
+of different loads then never share a shipment.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
-def normalise_rail(current_rail: DataFrame) -> DataFrame:
+def normalise_rail(current_rail: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rail movements, one per current raw row; undated rows stay.
 
     Besides the published columns it carries ``feed`` and ``movement_id``.
@@ -72,10 +74,11 @@ def normalise_rail(current_rail: DataFrame) -> DataFrame:
         num("p_fuel_surcharge").alias("fuel_gbp"),
         num("p_cancellation_revenue").alias("cancellation_gbp"),
         num("p_wagons_received").alias("wagons"),
+        *keep,
     )
 
 
-def normalise_road_uk(current_uk: DataFrame) -> DataFrame:
+def normalise_road_uk(current_uk: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed UK road legs, one per current raw row; tonnage repeats per leg as given."""
     p = with_payload(current_uk, UK_KEYS, prefix="p_")
     return p.select(
@@ -94,11 +97,12 @@ def normalise_road_uk(current_uk: DataFrame) -> DataFrame:
         num("p_purchase_cost").alias("cost_gbp"),
         num("p_order_distance").alias("distance_miles"),
         (key_upper("p_small_coil_test") == F.lit("INCLUDE")).alias("include_flag"),
+        *keep,
     )
 
 
 def eu_charge_lines(current_eu: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed EU charge lines, one per current raw row; ``keep`` passes envelope columns through."""
+    """Typed EU charge lines, one per current raw row."""
     p = with_payload(current_eu, EU_KEYS, prefix="p_")
     return p.select(
         "source_file", "row_idx", *keep,
@@ -139,17 +143,18 @@ def shipment_identity(lines: DataFrame) -> DataFrame:
 EU_IDENTITY = ["source_file", "k_code", "k_col", "k_del", "k_town", "k_weight"]
 
 
-def normalise_road_eu(lines: DataFrame) -> DataFrame:
+def normalise_road_eu(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Roll EU charge lines up to one movement per shipment.
 
     One aggregation keyed by the shipment identity. Sums and maxima combine
     map-side; the descriptive attributes come from the shipment's lowest
-    ``row_idx`` line, a repeatable choice of "any one line".
+    ``row_idx`` line, a repeatable choice of "any one line". A sum too large for a
+    money column is NULL, and ``too_large`` says so.
     """
     keyed = shipment_identity(lines)
     attrs = F.struct("collection_town", "delivery_town", "origin_country", "dest_country",
                      "equipment_type", "carrier", "customer")
-    rolled = keyed.groupBy(*EU_IDENTITY).agg(
+    rolled = keyed.groupBy(*keep, *EU_IDENTITY).agg(
         F.min("row_idx").alias("first_row_idx"),
         F.count(F.lit(1)).alias("lines"),
         F.max("month_val").alias("max_month"),
@@ -163,6 +168,7 @@ def normalise_road_eu(lines: DataFrame) -> DataFrame:
     )
     # Every line of a shipment shares its timestamp texts (NULL and '' aside,
     # which both fail to parse), so the greatest text is the key text itself.
+    sums = ["cost_gbp", "freight_gbp", "fuel_gbp"]
     return rolled.select(
         F.lit("road_eu").alias("feed"),
         identity_id(F.lit("road_eu"), *[F.col(k) for k in EU_IDENTITY]).alias("movement_id"),
@@ -175,15 +181,13 @@ def normalise_road_eu(lines: DataFrame) -> DataFrame:
         F.col("a.equipment_type").alias("equipment_type"),
         title(F.col("a.carrier"), trim=False).alias("carrier"),
         title(F.col("a.customer"), trim=False).alias("customer"),
-        F.col("tonnes").cast(NUM).alias("tonnes"),
-        F.col("cost_gbp").try_cast(NUM).alias("cost_gbp"),
-        F.col("freight_gbp").try_cast(NUM).alias("freight_gbp"),
-        F.col("fuel_gbp").try_cast(NUM).alias("fuel_gbp"),
-        F.col("distance_miles").cast(NUM).alias("distance_miles"),
+        "tonnes", *[F.col(c).try_cast(NUM).alias(c) for c in sums], "distance_miles",
+        reduce(Column.__or__, [F.col(c).isNotNull() & F.col(c).try_cast(NUM).isNull() for c in sums]).alias("too_large"),
+        *keep,
     )
 
 
-def _canonical(df: DataFrame, fixed: dict[str, Column]) -> DataFrame:
+def _canonical(df: DataFrame, fixed: dict[str, Column], keep: tuple[str, ...]) -> DataFrame:
     """Project one feed onto the canonical columns, filling what it lacks."""
     types = {"movement_date": "date", "include_flag": "boolean", "first_row_idx": "bigint"}
     cols = []
@@ -197,17 +201,17 @@ def _canonical(df: DataFrame, fixed: dict[str, Column]) -> DataFrame:
                 "tonnes", "cost_gbp", "freight_gbp", "fuel_gbp", "cancellation_gbp",
                 "distance_miles", "wagons") else "string")
             cols.append(_null(kind).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def feeds_unioned(rail: DataFrame, uk: DataFrame, eu: DataFrame) -> DataFrame:
+def feeds_unioned(rail: DataFrame, uk: DataFrame, eu: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The three normalised feeds as one DataFrame of canonical columns."""
     gb = F.lit("GB")
     parts = [
         _canonical(rail, {"origin_country": gb, "dest_country": gb,
-                          "equipment_type": F.lit("WAGON"), "include_flag": F.lit(True)}),
-        _canonical(uk, {"origin_country": gb, "dest_country": gb, "freight_gbp": F.col("cost_gbp")}),
-        _canonical(eu, {"include_flag": F.lit(True)}),
+                          "equipment_type": F.lit("WAGON"), "include_flag": F.lit(True)}, keep),
+        _canonical(uk, {"origin_country": gb, "dest_country": gb, "freight_gbp": F.col("cost_gbp")}, keep),
+        _canonical(eu, {"include_flag": F.lit(True)}, keep),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -230,18 +234,26 @@ def capacity_lookup(movements: DataFrame, capacity: DataFrame) -> DataFrame:
               .join(default, F.col("feed") == F.col("def_feed"), "left"))
     capacity_col = (F.when(F.col("feed") == "rail", product(F.col("wagons"), F.col("cap_exact")))
                     .otherwise(F.coalesce("cap_exact", "cap_default")))
-    return joined.withColumn("capacity_tonnes", capacity_col.cast(NUM)).drop(
+    return joined.withColumn("capacity_tonnes", capacity_col.try_cast(NUM)).drop(
         "cap_feed", "cap_key", "cap_exact", "def_feed", "cap_default")
 
 
-def shipments(rail: DataFrame, uk: DataFrame, eu: DataFrame,
-              capacity: DataFrame, registry: DataFrame) -> DataFrame:
+def metrics() -> dict[str, Column]:
+    """``cost_per_tonne`` and ``utilisation_pct`` of a movement; NULL where the quotient is too large for a column."""
+    used = F.try_divide(F.col("tonnes"), F.nullif(F.col("capacity_tonnes"), F.lit(0)))
+    return {"cost_per_tonne": ratio(F.col("cost_gbp"), F.col("tonnes")),
+            "utilisation_pct": F.round(F.try_multiply(used, F.lit(100)), 1).try_cast(NUM)}
+
+
+def shipments(rail: DataFrame, uk: DataFrame, eu: DataFrame, capacity: DataFrame, registry: DataFrame,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """One dated row per movement with lane, trip type, capacity and metrics.
 
     Undated movements are dropped. Dimensions are attached with broadcast
     joins; the union adds no shuffle.
     """
-    unioned = capacity_lookup(feeds_unioned(rail, uk, eu), capacity)
+    unioned = capacity_lookup(feeds_unioned(rail, uk, eu, keep), capacity)
+    measured = metrics()
     feeds = small_table(registry.select(F.col("feed_id"), "mode", "provider"))
     enriched = unioned.join(feeds, F.col("feed") == F.col("feed_id"), "left").drop("feed_id")
     international = F.col("origin_country") != F.col("dest_country")
@@ -257,11 +269,10 @@ def shipments(rail: DataFrame, uk: DataFrame, eu: DataFrame,
         F.when(F.col("feed") == "rail", F.col("provider")).otherwise(F.col("carrier")).alias("carrier"),
         "customer", "region", "tonnes", "cost_gbp", "freight_gbp", "fuel_gbp", "cancellation_gbp",
         "distance_miles",
-        ratio(F.col("cost_gbp"), F.col("tonnes")).alias("cost_per_tonne"),
+        measured["cost_per_tonne"].alias("cost_per_tonne"),
         "capacity_tonnes",
-        F.round(F.try_divide(F.col("tonnes"), F.nullif(F.col("capacity_tonnes"), F.lit(0))) * 100, 1)
-        .cast(NUM).alias("utilisation_pct"),
-        "include_flag",
+        measured["utilisation_pct"].alias("utilisation_pct"),
+        "include_flag", *keep,
     )
     return out
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.functions.columns import SUM_NUM, double_ratio, num, with_payload
+from freightline.functions.columns import SUM_NUM, date_of, double_ratio, num, with_payload
+from freightline.operators.charges import payload_entries
 from freightline.operators.normalise import (
-    EU_IDENTITY, eu_charge_lines, identity_id, shipment_identity)
+    EU_IDENTITY, capacity_lookup, eu_charge_lines, feeds_unioned, identity_id, metrics, shipment_identity)
 from freightline.sources.feeds import FEEDS
 
 
@@ -109,37 +112,63 @@ def rail_component_check(current_rail: DataFrame) -> DataFrame:
                                  != v["total_excl_cancellation"]), 1)).alias("cancellation_mismatches"))
 
 
-def raw_movement_ids(current: DataFrame) -> DataFrame:
-    """Every current raw row with the id of the movement it builds.
+def column_drift(current: DataFrame, expected: dict[str, list[str]]) -> DataFrame:
+    """Per file and payload key: rows that have it, that fill it, and that hold a number or a date there.
+
+    ``expected`` lists the keys that each feed's normalisation reads. They get a row in
+    every file of the feed, and are ``lost`` when no row fills them.
+    """
+    files = current.groupBy("source_file", "feed").agg(F.count(F.lit(1)).alias("raw_rows"))
+    entries = current.select("source_file", F.explode(payload_entries(F.col("payload_json"))).alias("entry")).select("source_file", "entry.*")
+    some = lambda test: F.count(F.when(test, 1))
+    found = entries.groupBy("source_file", "key").agg(
+        F.count(F.lit(1)).alias("present"), F.count("value").alias("filled"), some(num("value").isNotNull()).alias("numeric"),
+        some(date_of("value").isNotNull()).alias("dated"))
+    wanted = F.coalesce(*[F.when(F.col("feed") == feed, F.array(*map(F.lit, keys))) for feed, keys in expected.items()])
+    asked = files.select("source_file", F.explode(wanted).alias("key"), F.lit(True).alias("expected"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("present", "filled", "numeric", "dated")]
+    return found.join(asked, ["source_file", "key"], "full").join(files, "source_file").select(
+        "source_file", "key", "feed", F.coalesce("expected", F.lit(False)).alias("expected"), "raw_rows", *counts) \
+        .withColumn("lost", F.col("expected") & (F.col("filled") == 0))
+
+
+DATE_KEYS = {"rail": "date_delivered", "road_uk": "delivery_date_start"}
+
 
-    Rail and UK rows are their own movement; an EU line belongs to the
-    shipment whose identity it shares.
+def lineage_drillback(current: dict[str, DataFrame], eu_shipments: DataFrame) -> DataFrame:
+    """The current raw rows behind each dated movement, from each feed's ``current`` rows.
+
+    A rail row or UK leg is a movement of its own, so only its own date is tested.
+    EU lines are joined to the shipment whose identity they share.
+    """
+    columns = ["feed", "source_file", "first_row_idx", "row_idx", "ingested_at", "payload_json", "movement_id"]
+    parts = []
+    for feed, key in DATE_KEYS.items():
+        dated = current[feed].where(date_of(F.get_json_object("payload_json", f"$.{key}")).isNotNull())
+        parts.append(dated.select("*", F.col("row_idx").alias("first_row_idx"),
+                                  identity_id(F.lit(feed), F.col("source_file"), F.col("row_idx")).alias("movement_id")).select(*columns))
+    lines = shipment_identity(eu_charge_lines(current["road_eu"], keep=("feed", "ingested_at", "payload_json")))
+    lines = lines.withColumn("movement_id", identity_id(F.lit("road_eu"), *[F.col(k) for k in EU_IDENTITY]))
+    dated = eu_shipments.where(F.col("movement_date").isNotNull()).select("movement_id", "first_row_idx")
+    parts.append(lines.join(dated, "movement_id").select(*columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def source_units(rail: DataFrame, uk: DataFrame, eu: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Every source unit (rail row, UK leg, EU shipment) with whether it ``reached`` the movements.
+
+    ``problem`` says what to review: ``NO_DATE`` for units that were left out for it, and
+    ``TOO_LARGE`` for those with an amount or quotient that no column can hold, which is NULL there.
     """
-    envelope = ["feed", "source_file", "row_idx", "ingested_at", "payload_json"]
-    single = current.where(F.col("feed") != "road_eu").select(
-        *envelope, identity_id(F.col("feed"), F.col("source_file"), F.col("row_idx")).alias("movement_id"))
-    eu_rows = current.where(F.col("feed") == "road_eu")
-    lines = shipment_identity(eu_charge_lines(eu_rows, keep=("ingested_at", "payload_json")))
-    eu = lines.select(F.lit("road_eu").alias("feed"), "source_file", "row_idx", "ingested_at", "payload_json",
-                      identity_id(F.lit("road_eu"), *[F.col(k) for k in EU_IDENTITY]).alias("movement_id"))
-    return single.unionByName(eu)
-
-
-def lineage_drillback(current: DataFrame, shipments_df: DataFrame) -> DataFrame:
-    """The current raw rows behind each dated movement."""
-    dated = shipments_df.select("feed", "movement_id", "first_row_idx")
-    return raw_movement_ids(current).join(dated, ["feed", "movement_id"]).select(
-        "feed", "source_file", "first_row_idx", "row_idx", "ingested_at", "payload_json", "movement_id")
-
-
-def quarantine_units(current: DataFrame, eu_shipments: DataFrame, shipments_df: DataFrame) -> DataFrame:
-    """Every source unit (rail row, UK leg, EU shipment) with whether it reached shipments."""
-    single = current.where(F.col("feed") != "road_eu").select(
-        "feed", "source_file", F.col("row_idx").alias("first_row_idx"))
-    eu = eu_shipments.select(F.lit("road_eu").alias("feed"), "source_file", "first_row_idx")
-    reached = shipments_df.select("feed", "source_file", "first_row_idx", F.lit(True).alias("reached"))
-    return (single.unionByName(eu).join(reached, ["feed", "source_file", "first_row_idx"], "left")
-            .withColumn("reached", F.coalesce("reached", F.lit(False))))
+    units = capacity_lookup(feeds_unioned(rail.withColumn("too_large", F.lit(False)), uk.withColumn("too_large", F.lit(False)), eu,
+                                          ("too_large",)), capacity)
+    measured = metrics()
+    lost = [(measured["cost_per_tonne"], "cost_gbp", "tonnes"), (measured["utilisation_pct"], "tonnes", "capacity_tonnes")]
+    too_large = reduce(Column.__or__, [quotient.isNull() & F.col(above).isNotNull() & (F.col(below) != 0) for quotient, above, below in lost],
+                       F.col("too_large"))
+    reached = F.col("movement_date").isNotNull()
+    return units.select("feed", "source_file", "first_row_idx", reached.alias("reached"),
+                        F.when(~reached, "NO_DATE").when(too_large, "TOO_LARGE").alias("problem"))
 
 
 def quarantine_report(current: DataFrame, units: DataFrame, threshold: float = 0.01) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.operators import anomalies as A
-from freightline.operators import marts, normalise, quality, reports
+from freightline.operators import charges, marts, normalise, quality, reports, restatements
 from freightline.operators.dimensions import seed_dimensions as seed_dims
+from freightline.plans.incremental import batches_until, refresh_changed
 from freightline.plans.pipeline import Pipeline
 from freightline.plans.refresh import LAYOUT, full_refresh, refresh_report
 from freightline.plans.warehouse import Warehouse
@@ -40,6 +41,12 @@ def _pipeline(spark: SparkSession, folder: str) -> Pipeline:
     return Pipeline.from_folder(spark, folder)
 
 
+def _staged(spark: SparkSession, folder: str) -> Pipeline:
+    """The pipeline with its fact table written once; medians and rules read it several times."""
+    p = _pipeline(spark, folder)
+    return p.with_movements(Warehouse.in_checkpoint_folder(spark).store(p.movements))
+
+
 def _current_feed(spark: SparkSession, folder: str, feed: str, keys: list[str]) -> DataFrame:
     """Current rows of one feed's log, reduced to the payload fields ``keys``."""
     prepare(spark)
@@ -112,7 +119,7 @@ def kpi_monthly_job(spark, folder):
 
 
 def lane_median_job(spark, folder):
-    return _pipeline(spark, folder).lane_median
+    return _staged(spark, folder).lane_median
 
 
 def lane_median_approx_job(spark, folder):
@@ -120,12 +127,13 @@ def lane_median_approx_job(spark, folder):
 
 
 def anomalies_job(spark, folder):
-    return _publish(spark, folder, "anomalies", _pipeline(spark, folder).anomalies)
+    return _publish(spark, folder, "anomalies", _staged(spark, folder).anomalies)
 
 
 def _rule(spark, folder, rule_id, columns):
-    p = _pipeline(spark, folder)
-    medians = p.lane_median if rule_id == "R1_COST_PER_TONNE_SPIKE" else None
+    needs_medians = rule_id == "R1_COST_PER_TONNE_SPIKE"
+    p = _staged(spark, folder) if needs_medians else _pipeline(spark, folder)
+    medians = p.lane_median if needs_medians else None
     return A.rule_view(A.anomalies(p.movements, medians, rules=(rule_id,)), rule_id, columns)
 
 
@@ -186,19 +194,19 @@ def rail_component_check_job(spark, folder):
 
 def lineage_drillback_job(spark, folder):
     p = _pipeline(spark, folder)
-    return quality.lineage_drillback(p.current, p.shipments)
+    return quality.lineage_drillback(p.current_by_feed, p.road_eu)
 
 
 def quarantine_report_job(spark, folder, threshold: float = 0.01):
-    """Per-file loss report; the report and the dropped units are published for review.
+    """Per-file loss report; the report and the units to review are published for review.
 
     Both tables come from one evaluation of the units, held in memory while
     the two writes run.
     """
     p = _pipeline(spark, folder)
-    units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments).persist()
+    units = quality.source_units(p.rail, p.road_uk, p.road_eu, p.capacity).persist()
     report = quality.quarantine_report(p.row_keys, units, threshold)
-    dropped = units.where(~F.col("reached")).select("feed", "source_file", "first_row_idx")
+    dropped = units.where(F.col("problem").isNotNull()).select("feed", "source_file", "first_row_idx", "problem")
     wh = Warehouse.for_job(spark, "quarantine_report", folder)
     try:
         wh.publish_all({"quarantine_report": (report, None, ["feed"]), "quarantined_units": (dropped, None, ["feed"])})
@@ -208,10 +216,61 @@ def quarantine_report_job(spark, folder, threshold: float = 0.01):
 
 
 def quarantined_units_job(spark, folder):
-    """The source units (rail rows, UK legs, EU shipments) that produced no movement."""
+    """The source units (rail rows, UK legs, EU shipments) that need a look: undated ones, and those with too large amounts."""
+    p = _pipeline(spark, folder)
+    units = quality.source_units(p.rail, p.road_uk, p.road_eu, p.capacity)
+    return units.where(F.col("problem").isNotNull()).select("feed", "source_file", "first_row_idx", "problem")
+
+
+# ------------------------------------------------------------ corrections
+
+def restatement_ledger_job(spark, folder):
+    """What each load of a file did to every month's movements, cost and tonnes."""
+    p = _pipeline(spark, folder)
+    return restatements.restatement_ledger(p.movements_of_loads(), restatements.load_order(p.raw_keys))
+
+
+def lane_median_refresh_diff_job(spark, folder, source_files: list[str] | None = None):
+    """Lane medians and cost spikes that changed when corrected files replaced their loads."""
     p = _pipeline(spark, folder)
-    units = quality.quarantine_units(p.row_keys, p.road_eu, p.shipments)
-    return units.where(~F.col("reached")).select("feed", "source_file", "first_row_idx")
+    store = Warehouse.in_checkpoint_folder(spark).store
+    states = store(restatements.load_states(restatements.load_order(p.raw_keys), source_files))
+    movements = store(p.movements_of_loads(states, ("before", "after")).select(
+        "movement_id", "feed", "source_file", "first_row_idx", "lane", "cost_per_tonne", "has_tonnes", "has_cost", "include_flag",
+        "before", "after"))
+    return restatements.median_changes(movements, store)
+
+
+# ------------------------------------------------------------ charges and columns
+
+def column_drift_job(spark, folder):
+    """Profile every column of every current file, and flag expected ones that are missing or empty."""
+    expected = {"rail": normalise.RAIL_KEYS, "road_uk": normalise.UK_KEYS, "road_eu": normalise.EU_KEYS}
+    return quality.column_drift(_pipeline(spark, folder).current, expected)
+
+
+def repeated_charges_job(spark, folder):
+    """Rows charged more than once, in copied workbooks or keyed twice."""
+    return charges.repeated_charges(_pipeline(spark, folder).current)
+
+
+def uk_orders_job(spark, folder):
+    """UK road orders with their weight counted once."""
+    legs = _current_feed(spark, folder, "road_uk", [*normalise.UK_KEYS, "order_number"])
+    return charges.uk_orders(normalise.normalise_road_uk(legs, keep=("p_order_number",)))
+
+
+def load_consolidation_job(spark, folder):
+    """Loads and money that combining part-filled road loads of a day would save."""
+    return charges.load_consolidation(_pipeline(spark, folder).movements)
+
+
+def month_close_job(spark, folder):
+    """Monthly close from the published tables; without any, a full refresh publishes them first."""
+    wh = Warehouse.for_job(spark, "full_refresh", folder)
+    if not wh.catalog():
+        full_refresh(_pipeline(spark, folder), wh)
+    return charges.month_close(*wh.read_together("kpi_monthly", "anomalies", "dq_flags"))
 
 
 # ------------------------------------------------------------ refresh
@@ -222,6 +281,22 @@ def full_refresh_job(spark, folder):
     return refresh_report(spark, counts)
 
 
+def incremental_refresh_job(spark, folder, since=None):
+    """Publish all tables as of ``since``, take in every later load, and list the months that changed.
+
+    ``since`` is a UTC time, by default the start of the month of the latest load.
+    Readers find the tables in the job's lasting place, by ``MonthlyTables``.
+    """
+    p = _pipeline(spark, folder)
+    if since is None:
+        since = p.raw_keys.agg(F.date_trunc("month", F.max("ingested_at")).alias("since")).first().since
+    wh = Warehouse.for_job(spark, "incremental_refresh", folder)
+    if since is not None:
+        refresh_changed(wh, batches_until(p, since), p.raw_keys)
+    later = p.raw_keys if since is None else p.raw_keys.where(F.col("ingested_at") >= F.lit(since))
+    return refresh_changed(wh, p, later)
+
+
 # ------------------------------------------------------------ raw and landing
 
 def ingest_report_job(spark, folder):
@@ -355,11 +430,11 @@ def monthly_under_utilised_job(spark, folder):
 
 
 def top_anomalies_job(spark, folder):
-    return reports.top_anomalies(_pipeline(spark, folder).anomalies)
+    return reports.top_anomalies(_staged(spark, folder).anomalies)
 
 
 def exposure_by_rule_job(spark, folder):
-    return reports.exposure_by_rule(_pipeline(spark, folder).anomalies)
+    return reports.exposure_by_rule(_staged(spark, folder).anomalies)
 
 
 def reconciliation_audit_job(spark, folder):

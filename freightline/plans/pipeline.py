@@ -18,7 +18,7 @@ from freightline.operators import anomalies as A
 from freightline.operators import marts, normalise, quality
 from freightline.operators.dimensions import assumptions
 from freightline.sources.feeds import FEEDS
-from freightline.sources.raw import current_fields, current_raw
+from freightline.sources.raw import BATCH_KEYS, current_fields, current_raw, load_fields
 from freightline.sources.tables import read_capacity, read_feed_registry, read_raw_log
 
 
@@ -53,10 +53,31 @@ class Pipeline:
         by_feed = {f: current.where(F.col("feed") == f) for f in FEEDS}
         return cls(by_feed, registry, capacity, run_time if run_time is not None else F.current_timestamp())
 
+    def movements_of_loads(self, loads: DataFrame | None = None, keep: tuple[str, ...] = ("ingested_at",)) -> DataFrame:
+        """The movements that each load of a file makes on its own, with the columns ``keep`` of ``loads``.
+
+        ``loads`` lists (source_file, ingested_at) to take; by default all of the raw logs.
+        """
+        def rows(feed: str, keys: list[str]) -> DataFrame:
+            log, extra = self.logs_by_feed[feed], tuple(c for c in keep if c != "ingested_at")
+            if loads is not None:
+                log = log.join(loads.select(*BATCH_KEYS, *extra), BATCH_KEYS)
+            return load_fields(log, keys, extra=extra)
+
+        rail = normalise.normalise_rail(rows("rail", normalise.RAIL_KEYS), keep)
+        uk = normalise.normalise_road_uk(rows("road_uk", normalise.UK_KEYS), keep)
+        eu = normalise.normalise_road_eu(normalise.eu_charge_lines(rows("road_eu", normalise.EU_KEYS), keep), keep)
+        return marts.movements(normalise.shipments(rail, uk, eu, self.capacity, self.registry, keep), self.null_as_missing)
+
     @cached_property
     def current(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.current_by_feed.values())
 
+    @cached_property
+    def raw_keys(self) -> DataFrame:
+        """Envelope keys of every raw row of the logs, replaced loads included."""
+        return reduce(DataFrame.unionByName, [log.select("feed", *BATCH_KEYS, "row_idx") for log in self.logs_by_feed.values()])
+
     @cached_property
     def row_keys(self) -> DataFrame:
         """Envelope keys of every current raw row, without the payload."""

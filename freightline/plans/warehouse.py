@@ -163,6 +163,12 @@ class Warehouse:
         self.publish_all({table: (df, partition_by, sort_by)})
         return self.read(table, df.columns, df.schema)
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write an intermediate table under a name of its own and read it back, so that it is computed once."""
+        folder = f"{self.root}/stages/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return self.read_folder(folder, df.columns, df.schema)
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose every current table as a temporary view, for ``spark.sql``."""
         names = []
@@ -174,6 +180,11 @@ class Warehouse:
     def read_folder(self, folder: str, columns: list[str], schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder).select(*columns)
 
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """Several tables as one refresh left them: all folders come from one catalog file."""
+        catalog = self.catalog()
+        return [self.spark.read.parquet(catalog[table]) for table in tables]
+
     def read(self, table: str, columns: list[str] | None = None, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

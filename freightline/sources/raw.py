@@ -41,17 +41,21 @@ def current_raw(raw: DataFrame) -> DataFrame:
 ENVELOPE_KEYS = ["feed", "source_file", "ingested_at", "row_idx"]
 
 
-def current_fields(raw: DataFrame, keys: list[str], prefix: str = "p_") -> DataFrame:
-    """Current raw rows reduced to their envelope keys and the payload fields ``keys``.
+def load_fields(raw: DataFrame, keys: list[str], prefix: str = "p_", extra: tuple[str, ...] = ()) -> DataFrame:
+    """All given raw rows, once each, reduced to their envelope keys, ``extra`` columns and the payload fields ``keys``.
 
     The fields are extracted before copies are removed, so the shuffle that
     removes them carries only the envelope and the fields a query reads,
     never the whole payload text. Copies are identical in every column, so
     removing them after the extraction gives the same rows.
     """
-    latest = raw.join(latest_batches(raw), BATCH_KEYS, "left_semi")
-    fields = with_payload(latest, keys, prefix=prefix) if keys else latest
-    return fields.select(*ENVELOPE_KEYS, *[prefix + k for k in keys]).distinct()
+    fields = with_payload(raw, keys, prefix=prefix) if keys else raw
+    return fields.select(*ENVELOPE_KEYS, *extra, *[prefix + k for k in keys]).distinct()
+
+
+def current_fields(raw: DataFrame, keys: list[str], prefix: str = "p_") -> DataFrame:
+    """Current raw rows, reduced as by ``load_fields``."""
+    return load_fields(raw.join(latest_batches(raw), BATCH_KEYS, "left_semi"), keys, prefix)
 
 
 def ingest_report(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from freightline.session import build_session  # noqa: E402
+from freightline.session import build_session
+from raw_rows import LOADS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,9 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="freightline-case-")
+
+
+@pytest.fixture(scope="session")
+def corrected_files(spark):
+    """A folder of input tables whose files were loaded several times."""
+    return write_tables(spark, tempfile.mkdtemp(prefix="freightline-loads-"), LOADS)

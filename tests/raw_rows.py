@@ -7,7 +7,11 @@ shaped like the real feeds, including dirty values.
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from collections import defaultdict
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from freightline.sources.tables import RAW_SCHEMA
 
@@ -66,3 +70,33 @@ def dims(spark, capacity_rows=None):
     capacity = capacity.selectExpr("feed", "equipment_key", "cast(capacity_tonnes as decimal(24,9)) capacity_tonnes",
                                    "basis")
     return registry, capacity
+
+
+FIRST_LOAD = datetime(2025, 5, 3, 8)
+# Made-up files, some corrected: feed, file, days after the first load, and rows.
+LOADS = [
+    ("rail", "a", 0, [rail(origin="A", destination="B", tonnes="100", cost="1000"), rail(origin="A", destination="B", tonnes="100", cost="1600"),
+                      rail(date="TBC")]),
+    ("rail", "a", 40, [rail(origin="A", destination="B", tonnes="100", cost="1000"), rail(date="2025-06-02", origin="A", destination="B", tonnes="100", cost=None)]),
+    ("rail", "a", 80, [rail(origin="A", destination="B", tonnes="100", cost="500"), rail(origin="A", destination="B", tonnes="100", cost="600")]),
+    ("rail", "b", 1, [rail(origin="A", destination="B", tonnes="100", cost="900"), rail(origin="A", destination="B", tonnes="100", cost="901")]),
+    ("road_uk", "c", 2, [uk(tonnes="10", cost="100"), uk(tonnes="10", cost="170"), uk(tonnes="10", cost="100", scope="no")]),
+    ("road_uk", "c", 3, [uk(tonnes="10", cost="100"), uk(tonnes="10", cost="100"), uk(tonnes="10", cost="150")]),
+    ("road_eu", "d", 4, [eu(code="1"), eu(code="1", charge="Toll", amount="50"), eu(code="2", amount="9000")]),
+    ("road_eu", "d", 5, [eu(code="2", amount="9000"), eu(code="1"), eu(code="1", charge="Toll", amount="70"), eu(code="3", amount="1100")]),
+    ("road_eu", "e", 6, [eu(code="9", weight=None)]),
+]
+
+
+def write_tables(spark, root, loads):
+    """Write loads and dimensions as a folder of input tables; the second rail load has a copy of a row."""
+    frames = defaultdict(list)
+    for feed, name, days, rows in loads:
+        frames[feed].append(raw_df(spark, feed, rows, f"landing/{feed}/{name}.xlsx", FIRST_LOAD + timedelta(days=days)))
+    frames["rail"].append(frames["rail"][1].limit(1))
+    for feed, parts in frames.items():
+        reduce(DataFrame.unionByName, parts).coalesce(1).write.parquet(f"{root}/{feed}_raw.parquet")
+    registry, capacity = dims(spark)
+    registry.write.parquet(f"{root}/feed_registry.parquet")
+    capacity.write.parquet(f"{root}/capacity_assumptions.parquet")
+    return root
