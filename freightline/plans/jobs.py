@@ -21,6 +21,7 @@ from freightline.plans.refresh import LAYOUT, full_refresh, refresh_report
 from freightline.plans.warehouse import Warehouse
 from freightline.session import prepare
 from freightline.sources import landing
+from freightline.streaming.accepted import AcceptedIngest
 from freightline.streaming.ingest import StreamingRefresh, log_sources, table_source, raw_stream
 from freightline.streaming.landing import LandingRouter, notification_stream
 from freightline.sources.raw import RawStore, current_fields, feed_summary_of_raw, ingest_report
@@ -315,8 +316,8 @@ def raw_replace_file_job(spark, folder):
 def feed_reset_job(spark, folder, feed: str = "road_eu"):
     """Drop one feed's raw partition, rebuild the marts, and report what is left."""
     prepare(spark)
-    wh = Warehouse.in_checkpoint_folder(spark)
-    store = RawStore(spark, f"{wh.root}/raw")
+    wh = Warehouse.for_job(spark, "feed_reset", folder)
+    store = RawStore(spark, f"{Warehouse.in_checkpoint_folder(spark).root}/raw")
     store.replace_files(read_raw_logs(spark, folder))
     store.drop_feed(feed)
     remaining = store.read()
@@ -523,6 +524,15 @@ def stream_refresh_job(spark, folder):
     return refresh_report(spark, _streaming_refresh(spark, folder, "stream_refresh").counts())
 
 
+def stream_accepted_ingest_job(spark, folder):
+    """Load raw batches as they arrive, but only those whose upload was accepted; report every batch."""
+    prepare(spark)
+    ingest = AcceptedIngest(spark, Warehouse.for_job(spark, "stream_accepted_ingest", folder), read_feed_registry(spark, folder),
+                            read_capacity(spark, folder))
+    ingest.run(notification_stream(spark, *table_source(spark, folder, "landing_objects")), raw_stream(spark, log_sources(spark, folder)))
+    return ingest.report()
+
+
 def stream_landing_route_job(spark, folder):
     prepare(spark)
     router = LandingRouter(spark, f"{Warehouse.for_job(spark, "stream_landing_route", folder).root}/landing")

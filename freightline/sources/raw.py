@@ -116,11 +116,14 @@ class RawStore:
         of files that arrived. Payloads are shuffled once: rows are dealt out by
         file, and copies removed and files written from there.
         """
+        return self.add_loads(incoming.join(latest_batches(incoming), BATCH_KEYS, "left_semi"))
+
+    def add_loads(self, incoming: DataFrame) -> int:
+        """Add every load of ``incoming``, older ones of a file too. Returns the number of files that arrived."""
         arrived = {r.feed: r.files for r in incoming.groupBy("feed").agg(F.count_distinct("source_file").alias("files")).collect()}
         if arrived:
             self._written_feeds.update(arrived)
-            (incoming.join(latest_batches(incoming), BATCH_KEYS, "left_semi").select(*RAW_COLUMNS)
-             .repartition("feed", "source_file").dropDuplicates(ENVELOPE_KEYS)
+            (incoming.select(*RAW_COLUMNS).repartition("feed", "source_file").dropDuplicates(ENVELOPE_KEYS)
              .sortWithinPartitions("feed", "source_file", "row_idx")
              .write.mode("append").partitionBy("feed", "source_file").parquet(self.root))
         return sum(arrived.values())

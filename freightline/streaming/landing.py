@@ -4,7 +4,8 @@ Notifications can repeat. The stream drops repeats of an object path with
 keyed state (one entry per path ever seen), routes each new path, and writes
 every micro-batch to its own folder keyed by batch id, overwriting it on a
 replay, so output is exactly once across failures and restarts. Accepted
-objects are also listed in a second table; the stream ingest does not read it.
+objects are also listed in a second table. ``freightline.streaming.accepted``
+loads the rows of accepted uploads only.
 """
 
 from __future__ import annotations
