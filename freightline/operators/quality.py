@@ -23,6 +23,17 @@ def feed_list(spark: SparkSession) -> DataFrame:
 CONTROL_KEYS = sorted({s.cost_key for s in FEEDS.values()} | {s.tonnes_key for s in FEEDS.values() if s.tonnes_key})
 
 
+def control_values() -> tuple[Column, Column]:
+    """Source cost and weight of a raw row, from its payload fields."""
+    cost = F.lit(None).cast(SUM_NUM)
+    tonnes = F.lit(None).cast(SUM_NUM)
+    for spec in FEEDS.values():
+        cost = F.when(F.col("feed") == spec.feed, num(f"p_{spec.cost_key}")).otherwise(cost)
+        if spec.tonnes_key:
+            tonnes = F.when(F.col("feed") == spec.feed, num(f"p_{spec.tonnes_key}")).otherwise(tonnes)
+    return cost, tonnes
+
+
 def control_totals(current: DataFrame) -> DataFrame:
     """Source totals per feed, read straight from the current raw payloads.
 
@@ -30,12 +41,7 @@ def control_totals(current: DataFrame) -> DataFrame:
     with zero rows and NULL sums when it has no current rows.
     """
     p = with_payload(current, CONTROL_KEYS, prefix="p_")
-    cost = F.lit(None).cast(SUM_NUM)
-    tonnes = F.lit(None).cast(SUM_NUM)
-    for spec in FEEDS.values():
-        cost = F.when(F.col("feed") == spec.feed, num(f"p_{spec.cost_key}")).otherwise(cost)
-        if spec.tonnes_key:
-            tonnes = F.when(F.col("feed") == spec.feed, num(f"p_{spec.tonnes_key}")).otherwise(tonnes)
+    cost, tonnes = control_values()
     per_feed = p.groupBy("feed").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.sum(cost).cast(SUM_NUM).alias("source_cost_gbp"),

@@ -18,6 +18,7 @@ from freightline.operators.dimensions import seed_dimensions as seed_dims
 from freightline.plans.incremental import batches_until, refresh_changed
 from freightline.plans.pipeline import Pipeline
 from freightline.plans.refresh import LAYOUT, full_refresh, refresh_report
+from freightline.plans.snapshots import SnapshotStore
 from freightline.plans.warehouse import Warehouse
 from freightline.session import prepare
 from freightline.sources import landing
@@ -313,6 +314,16 @@ def raw_replace_file_job(spark, folder):
     return store.read()
 
 
+def raw_snapshots_job(spark, folder):
+    """Store all loads, list the snapshots they make with control totals, and clear replaced rows."""
+    prepare(spark)
+    wh = Warehouse.for_job(spark, "raw_snapshots", folder)
+    store = SnapshotStore(wh)
+    store.load(read_raw_logs(spark, folder))
+    store.compact()
+    return wh.read("snapshots")
+
+
 def feed_reset_job(spark, folder, feed: str = "road_eu"):
     """Drop one feed's raw partition, rebuild the marts, and report what is left."""
     prepare(spark)

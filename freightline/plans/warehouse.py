@@ -40,6 +40,11 @@ class FileSystem:
         p, fs = self._fs(path)
         return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
+    def delete(self, folder: str) -> None:
+        """Delete a folder; callers pass only those they wrote themselves."""
+        p, fs = self._fs(folder)
+        fs.delete(p, True)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new small text file; it appears under its name only when complete."""
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
