@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.operators import anomalies as A
-from freightline.operators import charges, marts, normalise, quality, reports, restatements
+from freightline.operators import charges, marts, normalise, quality, reports, restatements, spend
 from freightline.operators.dimensions import seed_dimensions as seed_dims
 from freightline.plans.incremental import batches_until, refresh_changed
 from freightline.plans.pipeline import Pipeline
 from freightline.plans.refresh import LAYOUT, full_refresh, refresh_report
+from freightline.plans.report_pack import write_reports
 from freightline.plans.snapshots import SnapshotStore
 from freightline.plans.warehouse import Warehouse
 from freightline.session import prepare
@@ -267,12 +268,40 @@ def load_consolidation_job(spark, folder):
     return charges.load_consolidation(_pipeline(spark, folder).movements)
 
 
-def month_close_job(spark, folder):
-    """Monthly close from the published tables; without any, a full refresh publishes them first."""
+def _published(spark, folder) -> Warehouse:
+    """Where ``full_refresh`` publishes the tables of a folder; without any, one runs first."""
     wh = Warehouse.for_job(spark, "full_refresh", folder)
     if not wh.catalog():
         full_refresh(_pipeline(spark, folder), wh)
-    return charges.month_close(*wh.read_together("kpi_monthly", "anomalies", "dq_flags"))
+    return wh
+
+
+def month_close_job(spark, folder):
+    """Monthly close from the published tables."""
+    return charges.month_close(*_published(spark, folder).read_together("kpi_monthly", "anomalies", "dq_flags"))
+
+
+def report_pack_job(spark, folder):
+    """Write all standard reports from the published tables, and list their row counts."""
+    counts = write_reports(_pipeline(spark, folder), _published(spark, folder), Warehouse.for_job(spark, "report_pack", folder))
+    return spark.createDataFrame(list(counts.items()), "report_name string, row_count bigint")
+
+
+# ------------------------------------------------------------ spend
+
+def cost_change_bridge_job(spark, folder):
+    """Each month's change in spend, split into volume, rates, mix of lanes and cost without tonnage."""
+    return spend.cost_change_bridge(_pipeline(spark, folder).movements)
+
+
+def carrier_rate_gap_job(spark, folder):
+    """Carriers' rates against the others on the same lane and equipment."""
+    return spend.carrier_rate_gap(_pipeline(spark, folder).movements)
+
+
+def name_variants_job(spark, folder):
+    """Carriers, customers and towns written in several ways."""
+    return spend.name_variants(_pipeline(spark, folder).movements)
 
 
 # ------------------------------------------------------------ refresh
