@@ -1,15 +1,22 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its words, weighted by how often they occur. Each occurrence
-is numbered, so the third "the" differs from the second. For every sample, a
-hash ranks all numbered words of all texts alike, and a text's lowest is the
-sample. Texts have as many occurrences of a word in common as the smaller of
-their two weights, so they share a sample with the probability of their
+A text's terms are its words, weighted by how often they occur. For every
+sample, a hash gives each word the same gamma and uniform draws in all texts.
+From them and its weight, a word gets a step (how far the weight reaches on a
+random grid) and a rank. The word with the lowest rank, with its step, is the
+text's sample. Two texts share a sample with the probability of their
 generalised Jaccard similarity, the sum of the smaller weights over the sum of
-the larger ones.
+the larger ones. A word costs the same whether it occurs once or a million times.
+
+With r = -ln(u1 u2), a gamma draw, the share of -ln(u1) in it is a uniform draw
+independent of r, so it serves as the grid's offset. Then for weight w
+
+    step = floor((ln w - ln u1) / r),  rank = c * u2 * (u1 u2) ** step
+
+where c is a second gamma draw. For words that occur once, the step is 0.
 
 Only SQL functions are used. A text's terms are gathered inside its row, and
-samples are plain minima, so no group of rows has to be held together.
+samples are plain maxima, so no group of rows has to be held together.
 """
 
 from __future__ import annotations
@@ -21,8 +28,10 @@ from freightline.llm.storage import materialise
 
 #: Similarities are estimated with a standard error of at most 0.0625.
 SAMPLES = 64
-#: Neighbouring ids ordered together in one task, about.
-ORDERED_TOGETHER = 200_000
+#: An odd number of 24 bits; its multiples tell a word's steps apart.
+STEP_NAME = 0x9E3779
+#: What names a stored row, whatever its columns hold.
+ROW = ["file", "row"]
 
 
 def with_terms(texts: DataFrame, text: str) -> DataFrame:
@@ -39,6 +48,25 @@ def with_terms(texts: DataFrame, text: str) -> DataFrame:
         .withColumn("terms", terms).drop("_words", "_firsts", text)
 
 
+def _uniform(bits: Column, width: int) -> Column:
+    """A number strictly between 0 and 1 from the lowest ``width`` bits."""
+    return (bits.bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(2.0 ** -width)
+
+
+def _sample(k: int) -> Column:
+    """A term's bid for sample ``k``: above, how low its rank is, and in the last 24 bits, its name with its step."""
+    term, often, draw = F.col("term"), F.col("weight") > 1, F.xxhash64("term", F.lit(k))
+    u2 = _uniform(F.shiftrightunsigned(draw, 32), 32)
+    gamma = -F.ln(_uniform(draw, 16) * _uniform(F.shiftrightunsigned(draw, 16), 16))
+    u1 = _uniform(F.xxhash64("term", F.lit(-1 - k)), 32)
+    step = F.floor((F.ln("weight") - F.ln(u1)) / -F.ln(u1 * u2))
+    rank = gamma * u2 * F.when(often, F.pow(u1 * u2, step)).otherwise(F.lit(1.0))
+    name = F.when(often, term.bitwiseXOR(step * F.lit(STEP_NAME))).otherwise(term)
+    # The fourth root brings all ranks down to 2 ** -68 into 39 bits.
+    height = (F.lit(2.0 ** 22) / F.sqrt(F.sqrt(rank))).cast("long")
+    return F.shiftleft(height, 24).bitwiseOR(name.bitwiseAND(F.lit(0xFFFFFF)))
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text: six hex digits a sample.
 
@@ -47,10 +75,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     """
     # The outer form, though no text is without terms: for the other one, Spark computes the terms a second time as a filter.
     terms = with_terms(texts.select(*keys, text), text).select(*keys, F.inline_outer("terms"))
-    numbered = terms.select(*keys, "term", F.explode_outer(F.sequence(F.lit(1), F.col("weight"))).alias("number"))
-    lowest = numbered.groupBy(*keys).agg(*[F.min(F.xxhash64("term", "number", F.lit(k))).alias(f"_{k}") for k in range(samples)])
+    best = terms.groupBy(*keys).agg(*[F.max(_sample(k)).alias(f"_{k}") for k in range(samples)])
     names = [F.lpad(F.lower(F.hex(F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFF)))), 6, "0") for k in range(samples)]
-    return lowest.select(*keys, F.concat(*names).alias("fingerprint"))
+    return best.select(*keys, F.concat(*names).alias("fingerprint"))
 
 
 def likeness(one: str, other: str, samples: int = SAMPLES) -> Column:
@@ -59,36 +86,48 @@ def likeness(one: str, other: str, samples: int = SAMPLES) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(samples))
 
 
+def stored_rows(spark, path: str) -> DataFrame:
+    """A Parquet table with ``file`` and ``row``, which name a row even where ids are null or repeated."""
+    return spark.read.parquet(path).select("*", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def followers(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_chars`` and ``next_id``, the next larger id; after the largest comes the smallest."""
-    sizes = materialise(docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars")), "sizes")
-    low, high, count = sizes.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, (high - low + 1) * ORDERED_TOGETHER // count) if count else 1
-    placed = sizes.withColumn("_block", F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)))
-    firsts = placed.groupBy("_block").agg(F.min("doc_id").alias("_first")) \
-        .withColumn("_first", F.lead("_first").over(Window.orderBy("_block")))
-    inside = F.lead("doc_id").over(Window.partitionBy("_block").orderBy("doc_id"))
-    return placed.withColumn("_next", inside).join(firsts, "_block", "left") \
-        .select("doc_id", "n_chars", F.coalesce("_next", "_first", F.lit(low)).alias("next_id"))
+    """For each of the ``stored_rows``: ``doc_id``, ``n_chars`` and ``next``, the row that follows by id; the first follows the last.
+
+    A null id comes first. Rows with the same id follow one another as they are stored.
+    """
+    place = F.struct("doc_id", *ROW)
+    sizes = docs.select("doc_id", *ROW, F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"))
+    placed = materialise(sizes.repartitionByRange("doc_id", *ROW).withColumn("_range", F.spark_partition_id()), "document-order")
+    ranges = Window.orderBy("_range")  # one row for each range
+    firsts = placed.groupBy("_range").agg(F.min(place).alias("first")).select(
+        "_range", F.coalesce(F.lead("first").over(ranges), F.first("first").over(ranges)).alias("_after"))
+    inside = F.lead(place).over(Window.partitionBy("_range").orderBy("doc_id", *ROW))
+    return placed.withColumn("_next", inside).join(firsts, "_range") \
+        .select("doc_id", *ROW, "n_chars", F.coalesce("_next", "_after").alias("next"))
 
 
 def fingerprinted_edits(spark, folder: str) -> DataFrame:
-    """Fingerprint all documents, and each with its last quarter replaced by the start of the next document."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = materialise(followers(docs), "document-order")
+    """Fingerprint all documents, and each with its last quarter replaced by the start of the next document.
+
+    Every row gives one, also where ids are null or repeated. Null texts count as empty.
+    """
+    docs = stored_rows(spark, f"{folder}/documents.parquet").select("doc_id", *ROW, F.coalesce("text", F.lit("")).alias("text"))
+    order = materialise(followers(docs), "followers")
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    heads = docs.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), quarter.alias("cut")), "doc_id") \
-        .select(F.col("before").alias("doc_id"), F.substring("text", F.lit(1), F.col("cut")).alias("head"))
+    heads = docs.select(*ROW, "text").join(order.select(
+        F.col("next.file").alias("file"), F.col("next.row").alias("row"), F.struct(*ROW).alias("before"), quarter.alias("cut")), ROW) \
+        .select("before.*", F.substring("text", F.lit(1), F.col("cut")).alias("head"))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), F.coalesce("head", F.lit("")))
-    versions = docs.join(order, "doc_id").join(heads, "doc_id", "left") \
-        .select("doc_id", F.posexplode(F.array("text", edited)).alias("version", "text"))
+    versions = docs.select(*ROW, "text").join(order, ROW).join(heads, ROW, "left") \
+        .select(*ROW, F.posexplode(F.array("text", edited)).alias("version", "text"))
     versions = versions.withColumn("sha256", F.sha2("text", 256))
-    prints = fingerprints(versions, ["doc_id", "version", "sha256"])
+    prints = fingerprints(versions, [*ROW, "version", "sha256"])
     own = F.when(F.col("version") == 0, F.col("fingerprint"))
     other = F.when(F.col("version") == 1, F.struct("sha256", "fingerprint"))
-    both = materialise(prints.groupBy("doc_id").agg(F.max(own).alias("fingerprint"), F.max(other).alias("edited")), "fingerprints")
-    following = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return both.join(order, "doc_id").join(following, "next_id") \
+    both = materialise(prints.groupBy(*ROW).agg(F.max(own).alias("fingerprint"), F.max(other).alias("edited")), "fingerprints")
+    following = both.select(F.struct(*ROW).alias("following"), F.col("fingerprint").alias("next_fingerprint"))
+    return both.join(order, ROW).withColumn("following", F.struct("next.file", "next.row")).join(following, "following") \
         .withColumn("edited_fingerprint", F.col("edited.fingerprint")) \
         .select("doc_id", "n_chars", F.col("edited.sha256").alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                 likeness("fingerprint", "edited_fingerprint").alias("near_edited"),

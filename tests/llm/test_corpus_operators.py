@@ -225,6 +225,30 @@ def test_fingerprints_estimate_similarity(spark):
     assert abs(errors.mean()) < 0.02 and np.sqrt((errors**2).mean()) < 0.07
 
 
+def test_fingerprints_weigh_words(spark):
+    # Made-up texts of few words that occur often: their likeness depends on weights alone.
+    rows = [(k, side, " ".join(f"{word}{k}" for word, n in zip("abc", counts) for _ in range(n)))
+            for k in range(150) for side, counts in enumerate([(8, 1, 3), (4, 2, 3)])]
+    prints = fingerprints.fingerprints(spark.createDataFrame(rows, "pair long, side long, text string"), ["pair", "side"])
+    sides = prints.groupBy("pair").pivot("side", [0, 1]).agg(F.first("fingerprint"))
+    assert abs(sides.agg(F.avg(fingerprints.likeness("0", "1"))).first()[0] - 8 / 13) < 0.02
+
+
+def test_fingerprinted_edits(spark, tmp_path):
+    # Made-up documents, two with the same id and two without one.
+    texts = [(5, "one two three four"), (2, None), (5, "öne two"), (None, "x y z w"), (None, "last words of all"), (9, "nine nine nine nine")]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprints.fingerprinted_edits(spark, str(tmp_path)).collect()
+    ordered = sorted(texts, key=lambda row: -1 if row[0] is None else row[0])
+    expected = []
+    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        text, cut = text or "", len(text or "") // 4
+        edited = text[:len(text) - cut] + (following or "")[:cut]
+        expected.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    assert sorted(map(str, expected)) == sorted(str(tuple(r)[:3]) for r in found)
+    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
+
+
 def test_chat_perspectives(spark):
     # A made-up conversation of three speakers.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, None, None, None)]
