@@ -13,7 +13,10 @@ independent of r, so it serves as the grid's offset. Then for weight w
 
     step = floor((ln w - ln u1) / r),  rank = c * u2 * (u1 u2) ** step
 
-where c is a second gamma draw. For words that occur once, the step is 0.
+where c is a second gamma draw. It is drawn as e + f, the sum of two exponential
+draws; e / (e + f) is uniform and independent of that sum, so it serves as u2,
+and c * u2 is e. For words that occur once, the step is 0 and the rank is e: its
+order is that of the hash itself, and most words need no logarithm.
 
 Only SQL functions are used. A text's terms are gathered inside its row, and
 samples are plain maxima, so no group of rows has to be held together.
@@ -53,18 +56,25 @@ def _uniform(bits: Column, width: int) -> Column:
     return (bits.bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(2.0 ** -width)
 
 
-def _sample(k: int) -> Column:
-    """A term's bid for sample ``k``: above, how low its rank is, and in the last 24 bits, its name with its step."""
-    term, often, draw = F.col("term"), F.col("weight") > 1, F.xxhash64("term", F.lit(k))
-    u2 = _uniform(F.shiftrightunsigned(draw, 32), 32)
-    gamma = -F.ln(_uniform(draw, 16) * _uniform(F.shiftrightunsigned(draw, 16), 16))
-    u1 = _uniform(F.xxhash64("term", F.lit(-1 - k)), 32)
-    step = F.floor((F.ln("weight") - F.ln(u1)) / -F.ln(u1 * u2))
-    rank = gamma * u2 * F.when(often, F.pow(u1 * u2, step)).otherwise(F.lit(1.0))
-    name = F.when(often, term.bitwiseXOR(step * F.lit(STEP_NAME))).otherwise(term)
-    # The fourth root brings all ranks down to 2 ** -68 into 39 bits.
-    height = (F.lit(2.0 ** 22) / F.sqrt(F.sqrt(rank))).cast("long")
-    return F.shiftleft(height, 24).bitwiseOR(name.bitwiseAND(F.lit(0xFFFFFF)))
+def _draw(k: Column) -> Column:
+    """A term's hash for sample ``k``, without sign. Its highest 39 bits, as a fraction of 1, are exp(-e)."""
+    return F.shiftrightunsigned(F.xxhash64("term", k), 1)
+
+
+def _bid(height: Column, name: Column) -> Column:
+    """39 bits of height above 24 bits of name."""
+    return height.bitwiseAND(F.lit(-1 << 24)).bitwiseOR(name.bitwiseAND(F.lit(0xFFFFFF)))
+
+
+def _weighted_bid(k: Column) -> Column:
+    """The bid for sample ``k`` of a term of any weight: exp(-rank), so that the lowest rank bids most, and its name with its step."""
+    more = F.xxhash64("term", -1 - k)
+    e, f = -F.ln(_uniform(F.shiftrightunsigned(_draw(k), 24), 39)), -F.ln(_uniform(more, 32))
+    u1 = _uniform(F.shiftrightunsigned(more, 32), 32)
+    both = F.ln(u1 * e / (e + f))
+    step = F.floor((F.ln(u1) - F.ln("weight")) / both)
+    height = (F.exp(-e * F.exp(both * step)) * F.lit(float((1 << 39) - 1))).cast("long")
+    return _bid(F.shiftleft(height, 24), F.col("term").bitwiseXOR(step * F.lit(STEP_NAME)))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -75,7 +85,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     """
     # The outer form, though no text is without terms: for the other one, Spark computes the terms a second time as a filter.
     terms = with_terms(texts.select(*keys, text), text).select(*keys, F.inline_outer("terms"))
-    best = terms.groupBy(*keys).agg(*[F.max(_sample(k)).alias(f"_{k}") for k in range(samples)])
+    # A word that occurs once is one row for all samples. The few repeated words get a row for each, so that their long
+    # expression is compiled once; written out for every sample, it takes longer to compile than to run.
+    every = F.when(F.col("weight") > 1, F.sequence(F.lit(0), F.lit(samples - 1))).otherwise(F.array(F.lit(-1)))
+    bids = terms.select("*", F.explode(every).alias("k")).withColumn("bid", F.when(F.col("k") >= 0, _weighted_bid(F.col("k"))))
+    best = bids.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("k") == k, F.col("bid")).when(F.col("k") < 0, _bid(_draw(F.lit(k)), F.col("term")))).alias(f"_{k}")
+        for k in range(samples)])
     names = [F.lpad(F.lower(F.hex(F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFF)))), 6, "0") for k in range(samples)]
     return best.select(*keys, F.concat(*names).alias("fingerprint"))
 
