@@ -269,3 +269,34 @@ def test_licences(spark):
     assert sorted((n.label, n.word) for n in rows[0].notices) == [("cc-by", 2), ("cc-by-nc", 2), ("mit", 7), ("mit", 10)]
     assert [len(r.notices) for r in rows[1:]] == [0, 0, 2]
     assert rows[0].n_words == len(re.findall(r"[A-Za-z0-9]+", notices[0]))
+
+
+def test_licences_equal_brute_force(spark):
+    # Made-up files: notices with replaced words, cut-off ones, repeated ones and bare phrases between other words.
+    known, rows = licenses.BASE + licenses.MORE + licenses.WHOLE, []
+    for k in range(120):
+        draw, words = random.Random(k), prose(k, 5).split()
+        for notice in draw.choices(known, k=draw.randrange(4)):
+            quote = notice.words()[draw.choice((0, 0, 3)):]
+            for _ in range(draw.choice((0, 0, 1, 4))):
+                quote[draw.randrange(len(quote))] = "changed"
+            words += quote + draw.choice(([], notice.phrase.split(), ["license", "software"]))
+        rows.append((k, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    files = Counter(word for _, text in rows for word in set(text.split()))
+    found = {r.doc_id: Counter((n.label, n.whole, n.word, round(n.share, 9)) for n in r.notices) for r in licenses.scan(docs).collect()}
+    for k, text in rows:
+        words, expected = text.split(), Counter()
+        for notice in known:
+            full, phrase, at = notice.words(), notice.phrase.split(), notice.phrase_at()
+            for start in range(-at, len(words)):
+                same = [0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(full)]
+                agreeing = sum(same[i] for _, i in notice.entries(files))
+                if all(same[at:at + len(phrase)]) and agreeing >= licenses.AGREEING:
+                    expected[notice.label, notice.whole, start + at, round(sum(same) / len(full), 9)] += 1
+        assert found[k] == expected
+    assert sum(n for places in found.values() for (_, whole, *_), n in places.items() if whole) > 20
+
+
+def test_licences_of_an_empty_table(spark):
+    assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
