@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from freightline.sources.raw import RawStore, current_raw, ingest_report
+from freightline.sources.raw import RawStore, current_fields, current_raw, ingest_report
 from freightline.sources.tables import RAW_SCHEMA
 
 T0 = datetime(2025, 6, 1, 8, 0, 0)
@@ -65,3 +65,23 @@ def test_ingest_report_marks_current_load(spark):
     assert rep[("landing/rail/a.xlsx", T0)].is_current is False
     assert rep[("landing/rail/a.xlsx", T0 + timedelta(days=1))].is_current is True
     assert rep[("landing/rail/a.xlsx", T0)].raw_table == "raw_rail"
+
+
+def test_fields_are_taken_out_before_rows_are_shuffled(spark, scratch):
+    """Whatever the size of the log, one shuffle carries the fields; payloads are neither shuffled nor sorted."""
+    batch(spark, "landing/rail/a.xlsx", T0, 3, "a").write.parquet(f"{scratch}/log")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = current_fields(spark.read.schema(RAW_SCHEMA).parquet(f"{scratch}/log"), ["v"])
+        steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    extraction = next(i for i, step in enumerate(steps) if "json_tuple" in step)
+    scan = next(i for i, step in enumerate(steps) if i > extraction and "FileScan" in step)
+    assert sum("Exchange" in step for step in steps[:extraction]) == 1
+    assert not any("Exchange" in step for step in steps[extraction:scan])
+    assert not any("Sort" in step for step in steps)
