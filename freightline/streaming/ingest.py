@@ -60,7 +60,7 @@ class StreamingRefresh:
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.store.replace_files(batch)
         if touched and self.refresh:
-            pipeline = Pipeline.from_current(self.store.read(), self.registry, self.capacity)
+            pipeline = Pipeline.from_log(self.store.log(), self.registry, self.capacity)
             self.last_counts = full_refresh(pipeline, self.warehouse)
 
     def counts(self) -> dict[str, int]:
