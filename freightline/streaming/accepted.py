@@ -83,7 +83,7 @@ class AcceptedIngest:
             return
         self.store.add_loads(self._queue("loads", RAW_SCHEMA, RAW_COLUMNS).join(admitted, BATCH_KEYS, "left_semi"))
         if self.refresh:
-            full_refresh(Pipeline.from_current(self.store.read(), self.registry, self.capacity), self.warehouse)
+            full_refresh(Pipeline.from_log(self.store.log(), self.registry, self.capacity), self.warehouse)
 
     def report(self) -> DataFrame:
         """One row per load: its upload, and whether it is current, replaced by a later one, or held back."""
