@@ -18,14 +18,19 @@ draws; e / (e + f) is uniform and independent of that sum, so it serves as u2,
 and c * u2 is e. For words that occur once, the step is 0 and the rank is e: its
 order is that of the hash itself, and most words need no logarithm.
 
-Only SQL functions are used. A text's terms are gathered inside its row, and
-samples are plain maxima, so no group of rows has to be held together.
+Spark hashes the words of a text. The draws of all samples are then made on Arrow
+batches, many texts at a time, so no row leaves its place and nothing is grouped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from freightline.llm.storage import materialise
 
@@ -33,67 +38,118 @@ from freightline.llm.storage import materialise
 SAMPLES = 64
 #: An odd number of 24 bits; its multiples tell a word's steps apart.
 STEP_NAME = 0x9E3779
+#: Distinct words whose draws are made together, about; their arrays fit a processor's cache.
+TERMS_AT_ONCE = 1 << 14
+#: Constants of the 64-bit xxHash.
+_P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
+    0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+_LOW = np.uint64(0xFFFFFF)
 #: What names a stored row, whatever its columns hold.
 ROW = ["file", "row"]
 
 
-def with_terms(texts: DataFrame, text: str) -> DataFrame:
-    """Replace a text by ``terms``: each distinct word's hash and its number of occurrences.
+def word_hashes(text: str) -> Column:
+    """The hashes of a text's words, sorted, each as often as it occurs.
 
     Words are what stands between spaces, compared in small letters. A text without words has the empty word.
     """
-    hashes = F.transform(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), " "), lambda word: F.xxhash64(word))
-    firsts = F.filter(F.sequence(F.lit(0), F.size("_words")),
-                      lambda k: (k == 0) | ~F.get("_words", k).eqNullSafe(F.get("_words", k - 1)))
-    terms = F.transform(F.slice("_firsts", 1, F.size("_firsts") - 1), lambda first, k: F.struct(
-        F.get("_words", first).alias("term"), (F.get("_firsts", k + 1) - first).alias("weight")))
-    return texts.withColumn("_words", F.sort_array(hashes)).withColumn("_firsts", firsts) \
-        .withColumn("terms", terms).drop("_words", "_firsts", text)
+    return F.sort_array(F.transform(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), " "), lambda word: F.xxhash64(word)))
+
+
+def _turn(h: np.ndarray, bits: int) -> np.ndarray:
+    return (h << np.uint64(bits)) | (h >> np.uint64(64 - bits))
+
+
+def _finish(h: np.ndarray) -> np.ndarray:
+    """The last steps of xxHash, in place."""
+    h ^= h >> np.uint64(33)
+    h *= _P2
+    h ^= h >> np.uint64(29)
+    h *= _P3
+    h ^= h >> np.uint64(32)
+    return h
 
 
-def _uniform(bits: Column, width: int) -> Column:
-    """A number strictly between 0 and 1 from the lowest ``width`` bits."""
-    return (bits.bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(2.0 ** -width)
+def _seeds(terms: np.ndarray) -> np.ndarray:
+    """What the draws of each term start from: its xxHash, as for the first of two columns."""
+    return _finish(_turn((np.uint64(42 + 8) + _P5) ^ (_turn(terms * _P2, 31) * _P1), 27) * _P1 + _P4)
 
 
-def _draw(k: Column) -> Column:
-    """A term's hash for sample ``k``, without sign. Its highest 39 bits, as a fraction of 1, are exp(-e)."""
-    return F.shiftrightunsigned(F.xxhash64("term", k), 1)
+def _draws(seeds: np.ndarray, k: int) -> np.ndarray:
+    """Random bits of each term for the number ``k``, its xxHash with ``k`` as the second column."""
+    number = np.uint64((k & 0xFFFFFFFF) * int(_P1) & (1 << 64) - 1)
+    return _finish(_turn((seeds + (_P5 + np.uint64(4))) ^ number, 23) * _P2 + _P3)
 
 
-def _bid(height: Column, name: Column) -> Column:
-    """39 bits of height above 24 bits of name."""
-    return height.bitwiseAND(F.lit(-1 << 24)).bitwiseOR(name.bitwiseAND(F.lit(0xFFFFFF)))
+def _uniform(bits: np.ndarray, width: int) -> np.ndarray:
+    """Numbers strictly between 0 and 1 from the lowest ``width`` bits."""
+    return ((bits & np.uint64((1 << width) - 1)).astype(np.float64) + 0.5) * 2.0 ** -width
 
 
-def _weighted_bid(k: Column) -> Column:
-    """The bid for sample ``k`` of a term of any weight: exp(-rank), so that the lowest rank bids most, and its name with its step."""
-    more = F.xxhash64("term", -1 - k)
-    e, f = -F.ln(_uniform(F.shiftrightunsigned(_draw(k), 24), 39)), -F.ln(_uniform(more, 32))
-    u1 = _uniform(F.shiftrightunsigned(more, 32), 32)
-    both = F.ln(u1 * e / (e + f))
-    step = F.floor((F.ln(u1) - F.ln("weight")) / both)
-    height = (F.exp(-e * F.exp(both * step)) * F.lit(float((1 << 39) - 1))).cast("long")
-    return _bid(F.shiftleft(height, 24), F.col("term").bitwiseXOR(step * F.lit(STEP_NAME)))
+def _weighted_bids(terms: np.ndarray, seeds: np.ndarray, log_weights: np.ndarray, k: int) -> np.ndarray:
+    """Bids for sample ``k`` of terms of any weight: exp(-rank), so that the lowest rank bids most, and the term's name with its step."""
+    more = _draws(seeds, -1 - k)
+    e, f = -np.log(_uniform(_draws(seeds, k) >> np.uint64(25), 39)), -np.log(_uniform(more, 32))
+    u1 = _uniform(more >> np.uint64(32), 32)
+    both = np.log(u1 * e / (e + f))
+    step = np.floor((np.log(u1) - log_weights) / both)
+    height = (np.exp(-e * np.exp(both * step)) * float((1 << 39) - 1)).astype(np.uint64)
+    name = terms ^ (step.astype(np.int64) * STEP_NAME).view(np.uint64)
+    return height << np.uint64(24) | name & _LOW
+
+
+def samples_of(terms: np.ndarray, weights: np.ndarray, starts: np.ndarray, samples: int) -> np.ndarray:
+    """The winning names, a row for each text and a column for each sample.
+
+    ``starts`` says where each text's terms begin. A bid is 39 bits of height above 24 bits
+    of name. For terms that occur once, the height is the draw itself, which is exp(-e).
+    """
+    seeds, names = _seeds(terms), terms & _LOW
+    often = np.flatnonzero(weights > 1)
+    repeated = terms[often], seeds[often], np.log(weights[often])
+    out = np.empty((len(starts), samples), np.uint32)
+    for k in range(samples):
+        bids = _draws(seeds, k)
+        bids >>= np.uint64(1)
+        bids &= ~_LOW
+        bids |= names
+        bids[often] = _weighted_bids(*repeated, k)
+        out[:, k] = np.maximum.reduceat(bids, starts) & _LOW
+    return out
+
+
+def _prints(hashes: pa.ListArray, samples: int) -> Iterator[str]:
+    """The fingerprint of each row of sorted word hashes."""
+    words, bounds = hashes.flatten().to_numpy().view(np.uint64), hashes.offsets.to_numpy() - hashes.offsets[0].as_py()
+    first = np.ones(len(words), bool)
+    first[1:] = words[1:] != words[:-1]
+    first[bounds[:-1]] = True
+    places = np.flatnonzero(first)
+    terms, weights, starts = words[places], np.diff(places, append=len(words)), np.searchsorted(places, bounds)
+    at = 0
+    while at < len(hashes):
+        stop = max(at + 1, int(np.searchsorted(starts, starts[at] + TERMS_AT_ONCE, "right")) - 1)
+        own = slice(starts[at], starts[stop])
+        names = samples_of(terms[own], weights[own], starts[at:stop] - starts[at], samples)
+        digits = names.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
+        yield from (digits[k:k + 6 * samples] for k in range(0, len(digits), 6 * samples))
+        at = stop
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text: six hex digits a sample.
 
-    Keys must be unique, nulls included. Null, empty and blank texts share the
-    fingerprint of a text that has only the empty word. Other columns are dropped.
+    Null texts count as empty. Columns other than the keys are dropped.
     """
-    # The outer form, though no text is without terms: for the other one, Spark computes the terms a second time as a filter.
-    terms = with_terms(texts.select(*keys, text), text).select(*keys, F.inline_outer("terms"))
-    # A word that occurs once is one row for all samples. The few repeated words get a row for each, so that their long
-    # expression is compiled once; written out for every sample, it takes longer to compile than to run.
-    every = F.when(F.col("weight") > 1, F.sequence(F.lit(0), F.lit(samples - 1))).otherwise(F.array(F.lit(-1)))
-    bids = terms.select("*", F.explode(every).alias("k")).withColumn("bid", F.when(F.col("k") >= 0, _weighted_bid(F.col("k"))))
-    best = bids.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("k") == k, F.col("bid")).when(F.col("k") < 0, _bid(_draw(F.lit(k)), F.col("term")))).alias(f"_{k}")
-        for k in range(samples)])
-    names = [F.lpad(F.lower(F.hex(F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFF)))), 6, "0") for k in range(samples)]
-    return best.select(*keys, F.concat(*names).alias("fingerprint"))
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(_prints(part.columns[-1], samples), pa.string())],
+                                                 [*keys, "fingerprint"])
+
+    hashed = texts.select(*keys, word_hashes(text).alias("_words"))
+    return hashed.mapInArrow(sample, texts.select(*keys).schema.add("fingerprint", StringType()))
 
 
 def likeness(one: str, other: str, samples: int = SAMPLES) -> Column:

@@ -300,3 +300,16 @@ def test_licences_equal_brute_force(spark):
 
 def test_licences_of_an_empty_table(spark):
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_fingerprint_draws_are_sparks_hashes_and_group_no_rows(spark):
+    rows = spark.createDataFrame([(k, prose(k, 30 + k)) for k in range(40)], "doc_id long, text string")
+    prints = fingerprints.fingerprints(rows, ["doc_id"], samples=8)
+    assert "Exchange" not in prints._jdf.queryExecution().executedPlan().toString()
+    # A word that occurs once bids with its hash; of texts without repeated words, the highest bid names the sample.
+    single = spark.createDataFrame([(k, " ".join(dict.fromkeys(prose(k, 20).split()))) for k in range(40)], "doc_id long, text string")
+    words = single.select("doc_id", F.explode(F.split("text", " ")).alias("word")).select("doc_id", F.xxhash64("word").alias("term"))
+    bid = F.shiftrightunsigned(F.xxhash64("term", F.lit(5)), 1).bitwiseAND(F.lit(-1 << 24)).bitwiseOR(F.col("term").bitwiseAND(F.lit(0xFFFFFF)))
+    wanted = {r.doc_id: f"{r.bid & 0xFFFFFF:06x}" for r in words.groupBy("doc_id").agg(F.max(bid).alias("bid")).collect()}
+    found = {r.doc_id: r.fingerprint[30:36] for r in fingerprints.fingerprints(single, ["doc_id"], samples=8).collect()}
+    assert found == wanted
