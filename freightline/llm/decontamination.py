@@ -27,6 +27,8 @@ from freightline.llm.words import ALPHANUMERIC, hash_words, mix, text_buffer
 
 MASKS = ("11101101", "11010111", "10111011")
 SPAN = 8
+#: Texts whose words a task holds at a time.
+TEXTS_AT_ONCE = 500
 #: Words compared on each side of a hit.
 REACH = 28
 _SEEDS = "id long, seed long, place long, around binary"
@@ -54,7 +56,7 @@ def around(hashes: np.ndarray, places: np.ndarray, missing: int) -> list[bytes]:
 def _seed_rows(table: DataFrame, missing: int, known: Broadcast | None) -> DataFrame:
     """Seeds of each text with the words around them; with ``known``, only of those that the filter passes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             words = hash_words(*text_buffer(batch.column(1)), ALPHANUMERIC)
             found = []
             if known is None:
