@@ -3,7 +3,9 @@
 Every task first joins up its own share of the links by union-find and passes
 on one link a node. Then large and small stars alternate: each node's
 neighbours are linked to its smallest neighbour, until every component is a
-star around its smallest node. Links stay in tables; none reach the driver.
+star around its smallest node. As soon as few enough links are left for the
+share of one task, union-find ends the work at once, so small graphs need no
+star steps. Links stay in tables; none reach the driver.
 """
 
 from __future__ import annotations
@@ -76,8 +78,12 @@ def component_ids(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b")
     links = materialise(links.mapInArrow(_join_up, _LINKS), "forest")
-    while not _is_done(links):
+    while links.count() >= NODES_AT_ONCE:
+        if _is_done(links):
+            break
         links = materialise(_stars(links).mapInArrow(_join_up, _LINKS), "stars")
+    else:
+        links = materialise(links.coalesce(1).mapInArrow(_join_up, _LINKS), "joined")
     return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
 

@@ -143,11 +143,29 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def _place() -> Column:
+    """A member's place in its buckets: those that share buckets with the most others come first."""
+    return F.struct((-F.col("company")).alias("company"), "node")
+
+
 def _leaders(members: DataFrame, count: int) -> DataFrame:
-    """The ``count`` members of each bucket that share buckets with the most others."""
-    order = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
-    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count) \
-        .select("bucket", *[F.col(name).alias(f"lead_{name}") for name in ("node", "group", "size", "shared", "buckets")])
+    """The first ``count`` members of each bucket, with the place of the ``last`` of them."""
+    bucket = Window.partitionBy("bucket")
+    return members.withColumn("rank", F.row_number().over(bucket.orderBy(F.desc("company"), "node"))).where(F.col("rank") <= count) \
+        .select("bucket", "rank", F.max(_place()).over(bucket).alias("last"),
+                *[F.col(name).alias(f"lead_{name}") for name in ("node", "group", "size", "shared", "buckets")])
+
+
+def _pairs(members: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """Each leader with all members of its bucket that it may have a link with; two leaders meet once.
+
+    Leaders leave the bucket afterwards, so no pair ever comes up again.
+    """
+    common = F.least("size", "lead_size", "shared", "lead_shared")
+    once = (F.col("node") < F.col("lead_node")) | (_place() > F.col("last"))
+    return members.join(leaders, "bucket") \
+        .where(once & (F.col("group") != F.col("lead_group")) & _can_link("size", "lead_size", common, percent) & _first_shared()) \
+        .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b"))
 
 
 def _first_shared() -> Column:
@@ -187,9 +205,10 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
         .groupBy("node").agg(F.count("*").alias("own"))
 
 
-def _open(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members with their ``group`` by now, of buckets that hold more than one."""
-    grouped = members.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def _open(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members after the ``leaders``, with their ``group`` by now, of buckets that hold more than one group."""
+    grouped = members.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")) \
+        .join(leaders.where("rank = 1").select("bucket", "last"), "bucket").where(_place() > F.col("last")).drop("last")
     mixed = grouped.groupBy("bucket").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
     return grouped.join(mixed.select("bucket"), "bucket")
 
@@ -230,22 +249,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     sets = materialise(shingle_sets(docs, members.select("node").distinct(), width), "candidate-sets")
 
     groups = classes.sparkSession.createDataFrame([], "node long, group long")
-    compared = classes.sparkSession.createDataFrame([], "a long, b long")
-    members, count = materialise(_open(members.withColumn("shared", F.col("size")), groups), "open-buckets"), 1
+    members, count = members.withColumn("shared", F.col("size")).withColumn("group", F.col("node")), 1
     while not members.isEmpty():
         leaders = materialise(_leaders(members, count), "leaders")
-        common = F.least("size", "lead_size", "shared", "lead_shared")
-        pairs = members.join(leaders, "bucket") \
-            .where((F.col("group") != F.col("lead_group")) & _can_link("size", "lead_size", common, percent) & _first_shared()) \
-            .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct()
-        pairs = materialise(pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
-        compared = compared.union(pairs)
+        pairs = materialise(_pairs(members, leaders, percent), "candidate-pairs")
         found = materialise(confirm(pairs, sets, percent), "links")
         if not found.isEmpty():
             known = groups.select(F.col("group").alias("a"), F.col("node").alias("b"))
             groups = component_ids(known.union(found)).withColumnRenamed("component", "group")
-        done = leaders.select("bucket", F.col("lead_node").alias("node"))
-        members = materialise(_open(members.join(done, ["bucket", "node"], "left_anti"), groups), "open-buckets")
+        members = materialise(_open(members, leaders, groups), "open-buckets")
         sets = materialise(sets.join(members.select("node").distinct(), "node", "left_semi"), "open-sets")
         members = materialise(_linkable(members, sets, percent), "linkable")
         count *= MORE_LEADERS

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from freightline.llm import (
-    bpe, chat, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, token_files, warc,
+    bpe, chat, components, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, token_files, warc,
 )
 from freightline.llm.components import component_ids
 from freightline.llm.storage import new_folder
@@ -141,6 +141,21 @@ def test_components_of_a_long_path(spark):
     assert {r.component for r in component_ids(links).collect()} == {0}
 
 
+def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "NODES_AT_ONCE", 20)
+    links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
+    assert {(r.node, r.component) for r in component_ids(links).collect()} == {(k, 0) for k in range(1, 201)}
+
+
+def test_components_of_a_small_graph_need_no_star_steps(spark, monkeypatch):
+    def refuse(links):
+        raise AssertionError("a small graph was joined up by star steps")
+
+    monkeypatch.setattr(components, "_stars", refuse)
+    links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
+    assert {(r.node, r.component) for r in component_ids(links).collect()} == {(k, 0) for k in range(1, 201)}
+
+
 def test_decontamination_tolerates_replaced_words(spark, docs, empty):
     item = prose(50, 30)
     changed = item.split()
