@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from freightline.llm import decontamination, language_id, near_duplicates, packing, quality
 from freightline.llm.storage import materialise
+from freightline.session import prepare
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are probably of low quality, as the labelled ones among them show."""
+    prepare(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     return quality.keep_good(docs, quality.fit(docs, labels))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
+    prepare(spark)
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
@@ -32,6 +35,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
+    prepare(spark)
     rows = _numbered(docs)
     groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")) \
         .select(F.col("doc_id").alias("_row"), "component_id")
@@ -42,6 +46,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    prepare(spark)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     rows = _numbered(docs)
     leaks = decontamination.benchmark_overlaps(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark) \
@@ -51,6 +56,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents and pack them into sequences of 1024 tokens."""
+    prepare(spark)
     return packing.pack_documents(docs)
 
 

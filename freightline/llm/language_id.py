@@ -23,6 +23,8 @@ LONGEST = 5
 UNKNOWN = "und"
 #: Documents of each language that a model is fitted on, about, and features kept for each language and length.
 SAMPLE_DOCS, FEATURES = 3000, 40_000
+#: Texts whose words a task holds at a time.
+TEXTS_AT_ONCE = 500
 
 
 def grams(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +163,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 languages, score = shared.value.predict(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(languages, pa.string()), pa.array(score)],
                                                  ["doc_id", "lang_pred", "score"])
@@ -171,17 +173,20 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: Model, least: float = 0.5, text: str = "text") -> DataFrame:
-    """Rows of ``docs``, with all columns, whose text has a language with probability ``least`` or more."""
-    shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+    """Rows of ``docs``, with all columns, whose text has a language with probability ``least`` or more.
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                languages, score = shared.value.predict(part.column(column))
-                yield part.filter(pa.array((score >= least) & (np.array(languages) != UNKNOWN)))
+    Only texts travel to Python, and none come back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def is_identified(texts: pa.Array) -> pa.Array:
+        keep = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            languages, score = shared.value.predict(texts.slice(at, TEXTS_AT_ONCE))
+            keep.append((score >= least) & (np.array(languages) != UNKNOWN))
+        return pa.array(np.concatenate([np.zeros(0, bool), *keep]))
 
-    return docs.mapInArrow(sift, docs.schema)
+    return docs.where(F.arrow_udf(is_identified, "boolean")(F.col(text)))
 
 
 def document_languages(spark, folder: str) -> DataFrame:

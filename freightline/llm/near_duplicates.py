@@ -34,6 +34,8 @@ from freightline.llm.words import NON_SPACE, hash_words, mix, shingles, text_buf
 BANDS, ROWS = 24, 4
 #: How many times as many members of a bucket all others are compared with in each further round.
 MORE_LEADERS = 9
+#: Texts whose shingles a task holds at a time.
+TEXTS_AT_ONCE = 250
 _SIGNATURES = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"
 
 
@@ -82,8 +84,8 @@ def signatures(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 words = hash_words(*text_buffer(part.column(1)), NON_SPACE)
                 sets = [distinct_shingles(words.of(k), width) for k in range(part.num_rows)]
                 sizes = np.array([len(s) for s in sets], np.int64)
@@ -117,8 +119,8 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = passing(batch.column(2).to_numpy().view(np.uint64), known.value)
-            for at in range(0, len(asked), 500):
-                part = batch.take(pa.array(asked[at:at + 500]))
+            for at in range(0, len(asked), TEXTS_AT_ONCE):
+                part = batch.take(pa.array(asked[at:at + TEXTS_AT_ONCE]))
                 words = hash_words(*text_buffer(part.column(1)), NON_SPACE)
                 sets = [distinct_shingles(words.of(k), width).view(np.int64) for k in range(part.num_rows)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])

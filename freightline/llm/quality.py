@@ -23,6 +23,8 @@ from freightline.llm.words import NON_SPACE, hash_words, mix, text_buffer
 BUCKETS = 1 << 18
 #: Labelled documents of each class that a model is fitted on, about.
 SAMPLE_DOCS = 2500
+#: Texts whose n-grams a task holds at a time.
+TEXTS_AT_ONCE = 250
 
 
 def _byte_kinds() -> np.ndarray:
@@ -44,7 +46,7 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     doc = np.repeat(np.arange(len(column)), np.diff(words.bounds))
     kinds, size = _byte_kinds(), words.ends - words.starts
-    repeats = np.concatenate([[False], words.hashes[1:] == words.hashes[:-1]])
+    repeats = np.concatenate([[False], (words.hashes[1:] == words.hashes[:-1]) & (doc[1:] == doc[:-1])])
     shape = kinds[data[words.starts]]
     for part in (kinds[data[words.ends - 1]], kinds[data[np.minimum(words.starts + 1, words.ends - 1)]], repeats,
                  np.minimum(size, 24) // 8):
@@ -164,24 +166,22 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shared.value.score(part.column(1)))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, model: Model, least: float = 0.3, text: str = "text") -> DataFrame:
-    """Rows of ``docs``, with all columns, whose text scores ``least`` or more."""
-    shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+    """Rows of ``docs``, with all columns, whose text scores ``least`` or more. Only texts travel to Python, and none come back."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                yield part.filter(pa.array(shared.value.score(part.column(column)) >= least))
+    def is_good(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.score(texts.slice(at, TEXTS_AT_ONCE)) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]) >= least)
 
-    return docs.mapInArrow(sift, docs.schema)
+    return docs.where(F.arrow_udf(is_good, "boolean")(F.col(text)))
 
 
 def document_quality(spark, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,6 +19,7 @@ from freightline.llm import (
 )
 from freightline.llm.components import component_ids
 from freightline.llm.storage import new_folder
+from freightline.session import ROWS_PER_BATCH, prepare
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "so") for b in ("ra", "ten", "vi", "pol", "dus", "ga")]
 SCHEMA = "doc_id long, text string, source string, seed long"
@@ -328,3 +330,22 @@ def test_fingerprint_draws_are_sparks_hashes_and_group_no_rows(spark):
     wanted = {r.doc_id: f"{r.bid & 0xFFFFFF:06x}" for r in words.groupBy("doc_id").agg(F.max(bid).alias("bid")).collect()}
     found = {r.doc_id: r.fingerprint[30:36] for r in fingerprints.fingerprints(single, ["doc_id"], samples=8).collect()}
     assert found == wanted
+
+
+def test_filters_send_python_texts_alone_and_few_at_a_time(spark):
+    rows = spark.createDataFrame([(k, prose(k, 20), "en" if k % 2 else "de", k % 2) for k in range(60)],
+                                 "doc_id long, text string, lang string, quality int")
+    for kept in (quality.keep_good(rows, quality.fit(rows, rows)), language_id.keep_identified(rows, language_id.fit(rows))):
+        assert "MapInArrow" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.columns == rows.columns
+        assert set(kept.collect()) <= set(rows.collect())
+    sizes = prepare(spark).range(0, 3000, 1, 1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches), "n long")
+    assert sizes.agg(F.max("n"), F.sum("n")).first() == (ROWS_PER_BATCH, 3000)
+
+
+def test_quality_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["one two", "two three two", None, "two two"]
+    doc, bucket = quality.features(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert bucket[doc == k].tolist() == quality.features(pa.array([text], pa.string()))[1].tolist()
