@@ -17,7 +17,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 800_000
+#: Pieces that each worker process keeps, about 50 MB. More save few encodings, as frequent words come early,
+#: but every worker of an executor holds them, also while it runs other steps.
+CACHE_WORDS = 250_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

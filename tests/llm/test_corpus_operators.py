@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -266,6 +267,13 @@ def test_fingerprinted_edits(spark, tmp_path):
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
 
 
+def test_cached_words_take_little_of_a_workers_memory():
+    own = bpe.Encoder(bpe.tokenizer_file())
+    for at in range(0, 500_000, 50_000):  # made-up words, all different
+        list(own.encode([" ".join(WORDS[k % 36] + WORDS[k // 36 % 36] + WORDS[k // 1296 % 36] + WORDS[k // 46656] for k in range(at, at + 50_000))]))
+    assert sys.getsizeof(own) + sum(sys.getsizeof(piece) + sys.getsizeof(ids) for piece, ids in own.items()) < 64e6
+
+
 def test_chat_perspectives(spark):
     # A made-up conversation of three speakers.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, None, None, None)]
